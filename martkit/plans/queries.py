@@ -461,3 +461,50 @@ def rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each (rule, row) pair that breaks a row-level rule."""
     src = _src(spark, source_dir)
     return Q.rule_violations(src.listings(), src.rules(), "row_id")
+
+
+# Jobs that write tables ----------------------------------------------------------------
+
+
+def parquet_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw listings as a new Parquet table version; rows and bytes written."""
+    from martkit.sources.storage import fresh_dir
+    from martkit.sources.tables import parquet_sink as sink
+
+    return sink(_src(spark, source_dir).listings(), f"{fresh_dir(spark, 'parquet_sink')}/listings")
+
+
+def catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole catalog job into a fresh folder; rows of each written table."""
+    from martkit.plans.catalog_job import run_catalog_job, written_tables
+    from martkit.sources.storage import fresh_dir
+
+    src = _src(spark, source_dir)
+    out = f"{fresh_dir(spark, 'catalog_job')}/marts"
+    result = run_catalog_job(spark, src.listings(), out, src.rules(), src.bands_table())
+    return written_tables(spark, result.tables)
+
+
+def catalog_job_fast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog job without the column check and rule suite."""
+    from martkit.plans.catalog_job import run_catalog_job, written_tables
+    from martkit.sources.storage import fresh_dir
+
+    src = _src(spark, source_dir)
+    out = f"{fresh_dir(spark, 'catalog_job_fast')}/marts"
+    result = run_catalog_job(spark, src.listings(), out, [], src.bands_table(), validate=False)
+    return written_tables(spark, result.tables)
+
+
+def marts_from_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the clean table, then rebuild the three marts from the stored clean table."""
+    from martkit.plans.catalog_job import write_clean, write_marts, written_tables
+    from martkit.sources.storage import fresh_dir
+    from martkit.sources.tables import latest_version
+
+    src = _src(spark, source_dir)
+    out = f"{fresh_dir(spark, 'marts_from_clean')}/marts"
+    clean_pub = write_clean(src.listings(), out, CFG, "row_id")
+    stored = latest_version(spark, clean_pub.table)
+    marts = write_marts(spark, stored, out, src.bands_table(), CFG)
+    return written_tables(spark, marts)

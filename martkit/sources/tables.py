@@ -112,3 +112,36 @@ def parquet_sink(df: DataFrame, path: str, compression: str = "snappy") -> DataF
     return df.sparkSession.createDataFrame(
         [(pub.rows, pub.bytes)], "rows_written bigint, bytes_written bigint"
     )
+
+
+BATCH_PREFIX = "batch-"
+
+
+def publish_batch(df: DataFrame, table: str, batch_id: int) -> Published | None:
+    """Append one stream micro-batch to ``table`` exactly once.
+
+    The batch lands in ``<table>/batch-<id>/`` through one rename, so all its rows become
+    visible together. A batch that was already published (the stream is replaying it
+    after a restart) is skipped, which makes the append idempotent.
+    """
+    spark = df.sparkSession
+    table = table.rstrip("/")
+    target = f"{table}/{BATCH_PREFIX}{batch_id:012d}"
+    if storage.exists(spark, target):
+        return None
+    storage.mkdirs(spark, table)
+    staging = f"{table}/{STAGING_PREFIX}{uuid.uuid4().hex}"
+    obs = Observation(f"batch_{uuid.uuid4().hex[:8]}")
+    try:
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+    except BaseException:
+        storage.delete_own(spark, staging)
+        raise
+    if not storage.rename(spark, staging, target):
+        raise OSError(f"could not publish {staging} as {target}")
+    return Published(table, target, int(obs.get.get("rows", 0)), storage.data_bytes(spark, target))
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All published micro-batches of a stream-appended table, as one table."""
+    return spark.read.parquet(f"{table.rstrip('/')}/{BATCH_PREFIX}*")
