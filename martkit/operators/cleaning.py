@@ -100,33 +100,42 @@ def impute_global_median(
     return df.withColumn(column, F.coalesce(F.col(column), overall))
 
 
-def impute_nulls(df: DataFrame, config: CatalogConfig = CatalogConfig()) -> DataFrame:
+def impute_nulls(
+    df: DataFrame,
+    config: CatalogConfig = CatalogConfig(),
+    group_medians: DataFrame | None = None,
+    overall: Column | None = None,
+) -> DataFrame:
     """Per-column missing-value policy of the catalog.
 
     The starting price becomes 0, the highest price its category median (then the
     overall median, then 0) and the rating the overall median. Every median is taken on
-    the values present before any filling, in one aggregate over the input.
+    the values present before any filling. ``group_medians`` (category, ``__group_median``)
+    and ``overall`` (a struct of ``highest`` and ``rating``) may be passed in when they
+    were computed together with other statistics.
     """
     cfg = config
     med = "__group_median"
-    medians = df.agg(
-        F.struct(
-            _median(cfg.highest_price, cfg.exact, cfg.accuracy).alias("highest"),
-            _median(cfg.rating, cfg.exact, cfg.accuracy).alias("rating"),
+    if overall is None:
+        overall = df.agg(
+            F.struct(
+                _median(cfg.highest_price, cfg.exact, cfg.accuracy).alias("highest"),
+                _median(cfg.rating, cfg.exact, cfg.accuracy).alias("rating"),
+            )
+        ).scalar()
+    if group_medians is None:
+        group_medians = (
+            df.where(F.col(cfg.category).isNotNull())
+            .groupBy(cfg.category)
+            .agg(_median(cfg.highest_price, cfg.exact, cfg.accuracy).alias(med))
         )
-    ).scalar()
-    groups = (
-        df.where(F.col(cfg.category).isNotNull())
-        .groupBy(cfg.category)
-        .agg(_median(cfg.highest_price, cfg.exact, cfg.accuracy).alias(med))
-    )
-    joined = df.join(groups, on=cfg.category, how="left")
+    joined = df.join(group_medians, on=cfg.category, how="left")
     fills = {
         cfg.starting_price: F.coalesce(F.col(cfg.starting_price), F.lit(0.0)),
         cfg.highest_price: F.coalesce(
-            F.col(cfg.highest_price), F.col(med), medians.getField("highest"), F.lit(0.0)
+            F.col(cfg.highest_price), F.col(med), overall.getField("highest"), F.lit(0.0)
         ),
-        cfg.rating: F.coalesce(F.col(cfg.rating), medians.getField("rating")),
+        cfg.rating: F.coalesce(F.col(cfg.rating), overall.getField("rating")),
     }
     return joined.select(*[fills[c].alias(c) if c in fills else F.col(c) for c in df.columns])
 
@@ -208,6 +217,46 @@ def duplicate_keys(
     )
 
 
+def catalog_statistics(kept: DataFrame, config: CatalogConfig = CatalogConfig()):
+    """Group medians, overall medians and tier edges of deduplicated listings, from one pass.
+
+    Returns ``(group_medians, overall, rating_edges, feature_edges)``: a small DataFrame
+    of category medians of the highest price and three scalar subqueries. Edges are
+    quantiles of the filled values: a missing rating counts as the overall median rating
+    and a missing feature count as 0, as cleaning fills them.
+    """
+    from martkit.operators.quantiles import histogram, weighted_quantiles
+
+    c = config
+    hist = histogram(
+        kept,
+        [
+            ("highest", F.col(c.category), F.col(c.highest_price)),
+            ("rating", None, F.col(c.rating)),
+            ("features", None, F.col(c.features)),
+        ],
+    )
+    kind, key, value, n = F.col("kind"), F.col("key"), F.col("value"), F.col("n")
+    present = hist.where(value.isNotNull())
+    group_medians = (
+        present.where((kind == "highest") & key.isNotNull())
+        .groupBy(key.alias(c.category))
+        .agg(weighted_quantiles(value, n, 0.5).alias("__group_median"))
+    )
+    overall = present.agg(
+        F.struct(
+            weighted_quantiles(F.when(kind == "highest", value), n, 0.5).alias("highest"),
+            weighted_quantiles(F.when(kind == "rating", value), n, 0.5).alias("rating"),
+        )
+    ).scalar()
+    probs = list(c.tier_probs)
+    filled_rating = F.when(kind == "rating", F.coalesce(value, overall.getField("rating")))
+    filled_features = F.when(kind == "features", F.coalesce(value, F.lit(0.0)))
+    rating_edges = hist.agg(weighted_quantiles(filled_rating, n, probs)).scalar()
+    feature_edges = hist.agg(weighted_quantiles(filled_features, n, probs)).scalar()
+    return group_medians, overall, rating_edges, feature_edges
+
+
 def clean_catalog(
     df: DataFrame,
     config: CatalogConfig = CatalogConfig(),
@@ -215,15 +264,22 @@ def clean_catalog(
 ) -> DataFrame:
     """Raw listings to the clean catalog: dedup, impute, enforce types, derive features.
 
-    The order matters: medians see deduplicated rows and tiers see imputed values.
+    The order matters: medians see deduplicated rows and tiers see imputed values. All
+    statistics come from one histogram pass over the deduplicated rows; the final pass
+    joins the small table of category medians and reads the scalars.
     """
     from martkit.operators.features import derive_features
 
     raw = normalize_missing(df)
     kept = dedup_keep_first(raw, config.key, order_by)
-    filled = impute_nulls(kept, config)
+    if config.exact:
+        groups, overall, rating_edges, feature_edges = catalog_statistics(kept, config)
+        filled = impute_nulls(kept, config, groups, overall)
+    else:
+        filled = impute_nulls(kept, config)
+        rating_edges = feature_edges = None
     typed = enforce_types(filled, defaults=_type_defaults(config))
-    return derive_features(typed, config)
+    return derive_features(typed, config, rating_edges, feature_edges)
 
 
 def _type_defaults(config: CatalogConfig) -> dict:

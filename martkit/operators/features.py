@@ -66,15 +66,23 @@ def quantile_tier(
     return df.withColumn(name, tier_from_edges(column, edges, labels, fallback))
 
 
-def derive_features(df: DataFrame, config: CatalogConfig = CatalogConfig()) -> DataFrame:
+def derive_features(
+    df: DataFrame,
+    config: CatalogConfig = CatalogConfig(),
+    rating_edges: Column | None = None,
+    feature_edges: Column | None = None,
+) -> DataFrame:
     """Append the six derived columns, in order, in one projection.
 
-    Tier edges of rating and feature count come from two scalar subqueries over the
-    same input; no row leaves the executors.
+    Tier edges of rating and feature count are scalar subqueries over the input unless
+    given (as when cleaning computes them with its other statistics); no row leaves the
+    executors.
     """
     cfg = config
-    rating_edges = quantile_edges(df, cfg.rating, cfg.tier_probs, cfg.exact, cfg.accuracy)
-    feature_edges = quantile_edges(df, cfg.features, cfg.tier_probs, cfg.exact, cfg.accuracy)
+    if rating_edges is None:
+        rating_edges = quantile_edges(df, cfg.rating, cfg.tier_probs, cfg.exact, cfg.accuracy)
+    if feature_edges is None:
+        feature_edges = quantile_edges(df, cfg.features, cfg.tier_probs, cfg.exact, cfg.accuracy)
     return df.select(
         "*",
         clipped_spread(cfg.highest_price, cfg.starting_price).alias("price_range_usd"),

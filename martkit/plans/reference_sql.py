@@ -539,3 +539,6 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 15, row_id, 'vertical', vertical FROM raw
     WHERE vertical NOT IN ('Business', 'AI', 'Crypto')
   UNION ALL SELECT 17, row_id, 'plan_count', CAST(plan_count AS VARCHAR) FROM raw WHERE plan_count < 1)"""
+
+# The raw listing table as stored.
+RAW_LISTING_TABLE = "SELECT * FROM tool_listings"
