@@ -250,10 +250,17 @@ def catalog_statistics(kept: DataFrame, config: CatalogConfig = CatalogConfig())
         )
     ).scalar()
     probs = list(c.tier_probs)
-    filled_rating = F.when(kind == "rating", F.coalesce(value, overall.getField("rating")))
-    filled_features = F.when(kind == "features", F.coalesce(value, F.lit(0.0)))
-    rating_edges = hist.agg(weighted_quantiles(filled_rating, n, probs)).scalar()
-    feature_edges = hist.agg(weighted_quantiles(filled_features, n, probs)).scalar()
+    ratings = hist.where(kind == "rating")
+    # Missing ratings count as the overall median; the fill is a projection of its own
+    # so the aggregate reads a plain column.
+    filled_ratings = ratings.where(value.isNotNull()).select("value", "n").unionByName(
+        ratings.where(value.isNull()).select(overall.getField("rating").alias("value"), "n")
+    )
+    rating_edges = filled_ratings.agg(weighted_quantiles(value, n, probs)).scalar()
+    features = hist.where(kind == "features").select(
+        F.coalesce(value, F.lit(0.0)).alias("value"), "n"
+    )
+    feature_edges = features.agg(weighted_quantiles(value, n, probs)).scalar()
     return group_medians, overall, rating_edges, feature_edges
 
 

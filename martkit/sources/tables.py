@@ -145,3 +145,8 @@ def publish_batch(df: DataFrame, table: str, batch_id: int) -> Published | None:
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """All published micro-batches of a stream-appended table, as one table."""
     return spark.read.parquet(f"{table.rstrip('/')}/{BATCH_PREFIX}*")
+
+
+def written_batches(spark: SparkSession, table: str) -> list[str]:
+    """Names of the published micro-batches of a stream-appended table."""
+    return [n for n in storage.list_names(spark, table) if n.startswith(BATCH_PREFIX)]

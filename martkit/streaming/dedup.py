@@ -1,53 +1,41 @@
 """Keep the first row of each key across the micro-batches of a stream.
 
-Rows arrive in order of ``order_col`` (each batch after all earlier ones). The stream
-is grouped by key and a small per-key state remembers keys already emitted; within a
-batch the key's rows arrive as Arrow chunks and only the one with the smallest
-``order_col`` is kept, so even a key holding a large share of a batch needs constant
-memory. Output mode is append: each key's first row is written exactly once, and the
-state and the file sink's log live in the checkpoint, so a stopped and restarted job
-neither repeats nor loses a row.
+Rows arrive in order of ``order_col``: every batch holds larger values than all
+earlier ones, so a key's first row lies in the first batch that contains the key.
+Each micro-batch is handled as a batch job (``foreachBatch``): the batch's first row per
+key (the per-task top-1 is taken before the shuffle, so hot keys stay cheap), minus the
+keys already emitted. The emitted table is the state: its key column is semi-joined
+with the batch's keys, which Spark broadcasts when they are small, so only matching keys
+come back. The batch's new rows are published by one rename into a folder named after
+the batch id, which makes a replayed batch a no-op; with the file source's checkpoint,
+a stopped and restarted job neither repeats nor loses a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
 
-def _keep_first(order_col: str):
-    def keep(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in chunks:
-                pass
-            return
-        best = None
-        for pdf in chunks:
-            if pdf.empty:
-                continue
-            cand = pdf.loc[[pdf[order_col].idxmin()]]
-            if best is None or cand[order_col].iloc[0] < best[order_col].iloc[0]:
-                best = cand
-        if best is not None:
-            state.update((True,))
-            yield best
+from martkit.operators.cleaning import dedup_keep_first
+from martkit.sources.tables import publish_batch, read_batches, written_batches
 
-    return keep
 
+def new_first_rows(
+    batch: DataFrame, emitted: DataFrame | None, key: str, order_col: str
+) -> DataFrame:
+    """First row per key of ``batch`` whose key is not among ``emitted``'s keys.
 
-def first_row_per_key(stream: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Streaming DataFrame of each key's first row; NULL keys form one key."""
-    return stream.groupBy(key).applyInPandasWithState(
-        _keep_first(order_col),
-        outputStructType=stream.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    Keys match exactly and NULL keys form one key (null-safe equality).
+    """
+    firsts = dedup_keep_first(batch, key, order_col)
+    if emitted is None:
+        return firsts
+    batch_keys = firsts.select(key).withColumnRenamed(key, "__k")
+    seen = emitted.select(key).join(
+        batch_keys, emitted[key].eqNullSafe(batch_keys["__k"]), "left_semi"
     )
+    seen = seen.withColumnRenamed(key, "__seen")
+    return firsts.join(seen, firsts[key].eqNullSafe(seen["__seen"]), "left_anti")
 
 
 def start_listing_dedup(
@@ -58,16 +46,19 @@ def start_listing_dedup(
     schema,
     key: str = "tool_name",
     order_col: str = "row_id",
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream Parquet listing files from ``inbox`` into ``output``, first row per key."""
-    stream = spark.readStream.schema(schema).parquet(inbox)
-    writer = (
-        first_row_per_key(stream, key, order_col)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(inbox)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        emitted = read_batches(spark, output) if written_batches(spark, output) else None
+        publish_batch(new_first_rows(batch, emitted, key, order_col), output, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

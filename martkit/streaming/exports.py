@@ -19,15 +19,22 @@ from martkit.sources.tables import publish_batch
 
 
 def export_lines_stream(
-    spark: SparkSession, inbox: str, files_per_batch: int = 1, pattern: str = "*.csv"
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None, pattern: str = "*.csv"
 ) -> DataFrame:
-    """Lines of files arriving under ``inbox`` (recursively), with file and split start."""
-    return (
+    """Lines of files arriving under ``inbox`` (recursively), with file and split start.
+
+    ``files_per_batch`` caps the files of one micro-batch; by default a batch takes all
+    files that have arrived.
+    """
+    reader = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(inbox)
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return (
+        reader.load(inbox)
         .select(
             F.col("_metadata.file_path").alias("__path"),
             F.col("_metadata.file_block_start").alias("__block"),
@@ -41,7 +48,7 @@ def start_export_load(
     inbox: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     check: bool = True,
 ) -> StreamingQuery:
