@@ -237,30 +237,29 @@ def catalog_statistics(kept: DataFrame, config: CatalogConfig = CatalogConfig())
         ],
     )
     kind, key, value, n = F.col("kind"), F.col("key"), F.col("value"), F.col("n")
-    present = hist.where(value.isNotNull())
-    group_medians = (
-        present.where((kind == "highest") & key.isNotNull())
-        .groupBy(key.alias(c.category))
-        .agg(weighted_quantiles(value, n, 0.5).alias("__group_median"))
+    # Every consumer reads the whole histogram and selects its part with a condition
+    # rather than a filter, so Spark computes the histogram once and reuses it.
+    group_medians = hist.groupBy(key.alias(c.category)).agg(
+        weighted_quantiles(F.when(kind == "highest", value), n, 0.5).alias("__group_median")
     )
-    overall = present.agg(
+    overall = hist.agg(
         F.struct(
             weighted_quantiles(F.when(kind == "highest", value), n, 0.5).alias("highest"),
             weighted_quantiles(F.when(kind == "rating", value), n, 0.5).alias("rating"),
         )
     ).scalar()
     probs = list(c.tier_probs)
-    ratings = hist.where(kind == "rating")
-    # Missing ratings count as the overall median; the fill is a projection of its own
-    # so the aggregate reads a plain column.
-    filled_ratings = ratings.where(value.isNotNull()).select("value", "n").unionByName(
-        ratings.where(value.isNull()).select(overall.getField("rating").alias("value"), "n")
-    )
-    rating_edges = filled_ratings.agg(weighted_quantiles(value, n, probs)).scalar()
-    features = hist.where(kind == "features").select(
-        F.coalesce(value, F.lit(0.0)).alias("value"), "n"
+    feature_edges = hist.agg(
+        weighted_quantiles(
+            F.when(kind == "features", F.coalesce(value, F.lit(0.0))), n, probs
+        )
+    ).scalar()
+    # A missing rating counts as the overall median; the fill is a projection of its
+    # own so that the aggregate reads a plain column.
+    filled_ratings = hist.select(
+        F.when(kind == "rating", F.coalesce(value, overall.getField("rating"))).alias("v"), "n"
     )
-    feature_edges = features.agg(weighted_quantiles(value, n, probs)).scalar()
+    rating_edges = filled_ratings.agg(weighted_quantiles(F.col("v"), n, probs)).scalar()
     return group_medians, overall, rating_edges, feature_edges
 
 
