@@ -85,11 +85,19 @@ def _field_array(record: str, width: int) -> Column:
     return F.array(*[F.col(f"{record}.f{i}") for i in range(width)])
 
 
-def headers(numbered: DataFrame, width: int = MAX_FIELDS) -> DataFrame:
-    """One row per file: its path and header field names (plus an overflow flag)."""
-    parsed = numbered.where(F.col("line_no") == 0).select(
-        "__path", _record(F.col("line"), width + 1).alias("__rec")
+def headers(lines: DataFrame, width: int = MAX_FIELDS) -> DataFrame:
+    """One row per file: its path and header field names (plus an overflow flag).
+
+    A header is the first line of a file's first split, so only rows of splits that start
+    at offset 0 are read, and each file is reduced to its first line by a partial
+    aggregate before anything moves.
+    """
+    first = (
+        lines.where(F.col("__block") == 0)
+        .groupBy("__path")
+        .agg(F.min_by("line", "__seq").alias("line"))
     )
+    parsed = first.select("__path", _record(F.col("line"), width + 1).alias("__rec"))
     return parsed.select(
         "__path",
         _field_array("__rec", width).alias("__names"),
@@ -122,14 +130,14 @@ def relative_name(path_col: Column, root: str) -> Column:
 
 
 def parse_lines(
-    numbered: DataFrame,
+    lines: DataFrame,
     root: str,
     columns: Sequence[str] = LISTING_COLUMNS,
     extra: Sequence[str] = EXTRA_COLUMNS,
     null_tokens: Sequence[str] = NULL_TOKENS,
     check: bool = True,
 ) -> DataFrame:
-    """Typed listing rows of numbered export lines.
+    """Typed listing rows of scan-ordered export lines (see :func:`scan_order`).
 
     ``root`` is the qualified export folder; file names are given relative to it. Data
     lines join their file's header (one row per file, broadcast when small) and each
@@ -137,9 +145,10 @@ def parse_lines(
     every column; flags, prices and counts are cast to the listing types, counts through
     double so that ``"3.0"`` is 3. Other text is kept exactly.
     """
-    heads = headers(numbered)
+    heads = headers(lines)
     if check:
         check_headers(heads, columns)
+    numbered = number_lines(lines)
     data = numbered.where(F.col("line_no") >= 1).join(heads.drop("__too_wide"), "__path")
     data = data.select("__path", "line_no", _record(F.col("line"), MAX_FIELDS).alias("__rec"), "__names")
     data = data.select("__path", "line_no", _field_array("__rec", MAX_FIELDS).alias("__fields"), "__names")
@@ -176,16 +185,13 @@ def csv_scan(
     One row per data line of every file, keyed by ``file_name`` and ``line_no``; with
     ``check`` a file lacking one of ``columns`` raises before any row is read.
     """
-    numbered = number_lines(read_lines(spark, folder))
-    return parse_lines(numbered, qualified(spark, folder), columns, extra, null_tokens, check)
+    lines = read_lines(spark, folder)
+    return parse_lines(lines, qualified(spark, folder), columns, extra, null_tokens, check)
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Relative names of all export files with a header line, data rows or not."""
-    numbered = number_lines(read_lines(spark, folder))
     root = qualified(spark, folder)
-    return (
-        numbered.where(F.col("line_no") == 0)
-        .select(relative_name(F.col("__path"), root).alias("file_name"))
-        .distinct()
+    return headers(read_lines(spark, folder)).select(
+        relative_name(F.col("__path"), root).alias("file_name")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.sources.csv_exports import number_lines, parse_lines
+from martkit.sources.csv_exports import parse_lines
 from martkit.sources.storage import qualified
 from martkit.sources.tables import publish_batch
 
@@ -57,7 +57,7 @@ def start_export_load(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("__seq", F.monotonically_increasing_id())
-        rows = parse_lines(number_lines(lines), root, check=check)
+        rows = parse_lines(lines, root, check=check)
         publish_batch(rows, table, batch_id)
 
     writer = (
