@@ -154,3 +154,29 @@ def validated_load(
     report = validation_report(rows, rules).collect()
     warn_failures(report, source=folder)
     return rows, report
+
+
+def run_catalog_job_from_exports(
+    spark: SparkSession,
+    folder: str,
+    mart_dir: str,
+    rules: Sequence[Rule],
+    bands_df: DataFrame,
+    validate: bool = True,
+    config: CatalogConfig = CatalogConfig(),
+) -> JobResult:
+    """The catalog job over a folder of CSV export files.
+
+    Every file's header is checked before anything else (a missing listing column stops
+    the run before any write). The parsed rows are then checkpointed into the shared
+    checkpoint folder, so the text is parsed once for the rule suite and the cleaning,
+    and a lost executor recovers from the checkpoint rather than by re-parsing. File
+    order (file name, then line number) decides which row of a product is first.
+    """
+    from martkit.sources.csv_exports import csv_scan
+
+    rows = csv_scan(spark, folder, check=validate).checkpoint(eager=True)
+    return run_catalog_job(
+        spark, rows, mart_dir, rules, bands_df, validate=validate,
+        order_by=["file_name", "line_no"], config=config,
+    )
