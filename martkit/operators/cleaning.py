@@ -294,3 +294,36 @@ def _type_defaults(config: CatalogConfig) -> dict:
         config.plan_count: config.fill_values.get(config.plan_count, 0),
         config.features: config.fill_values.get(config.features, 0),
     }
+
+
+def normalized_label(c: str | Column) -> Column:
+    """A label compared loosely: trimmed, lower case, spaces and underscores as hyphens."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(F.lower(F.trim(col)), r"[\s_]+", "-")
+
+
+def label_variants(df: DataFrame, column: str) -> DataFrame:
+    """Each present label with its loose form, row count and the canonical label.
+
+    The canonical label of a loose form is its most frequent variant, ties to the
+    smallest by code point. Labels are counted first (one row per distinct label), so
+    the ranking runs over the distinct labels only.
+    """
+    counts = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("normalized", normalized_label(column))
+    )
+    canon = counts.groupBy("normalized").agg(
+        F.min_by(F.col(column), F.struct(-F.col("row_count"), F.col(column))).alias("canonical"),
+        F.count(F.lit(1)).alias("variants"),
+    )
+    out = counts.join(canon, "normalized")
+    return out.select(
+        F.col(column),
+        F.col("normalized").alias(f"normalized_{column}"),
+        F.col("row_count").cast("bigint"),
+        F.col("canonical").alias(f"canonical_{column}"),
+        F.col("variants").cast("bigint").alias("variant_count"),
+    )

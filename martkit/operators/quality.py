@@ -333,3 +333,42 @@ def validation_by_file(
             )
         )
     return out.select(F.col(file_column), F.inline(F.array(*structs)))
+
+
+def label_conflicts(df: DataFrame, by: str, column: str, key_columns: Sequence[str]) -> DataFrame:
+    """Rows whose ``column`` differs from the most frequent ``column`` of their ``by`` group.
+
+    The group's dominant value comes from a partial-then-final aggregate and is joined
+    back by key (broadcast when small). Rows without a group or a value are not flagged.
+    """
+    from martkit.operators.aggregates import group_mode, lookup_join
+
+    dominant = group_mode(df, by, column, "__dominant")
+    rows = df.select(*key_columns, by, column).where(
+        F.col(by).isNotNull() & F.col(column).isNotNull()
+    )
+    joined = lookup_join(rows, dominant, by)
+    return joined.where(F.col(column) != F.col("__dominant")).withColumnRenamed(
+        "__dominant", f"dominant_{column}"
+    )
+
+
+def inverted_pairs(
+    df: DataFrame, by: str, low: str, high: str, digits: int = 1
+) -> DataFrame:
+    """Per group: rows with both values present, rows where ``high < low``, and their share."""
+    from martkit.functions.scalar import round_half_even
+    from martkit.operators.aggregates import keyed
+
+    both = F.col(low).isNotNull() & F.col(high).isNotNull()
+    agg = keyed(df, by).groupBy(by).agg(
+        F.count_if(both).alias("priced_rows"),
+        F.count_if(both & (F.col(high) < F.col(low))).alias("inverted_rows"),
+    )
+    pct = F.try_divide(F.col("inverted_rows") * F.lit(100.0), F.col("priced_rows").cast("double"))
+    return agg.select(
+        by,
+        F.col("priced_rows").cast("bigint"),
+        F.col("inverted_rows").cast("bigint"),
+        round_half_even(pct, digits).alias("inverted_pct"),
+    )

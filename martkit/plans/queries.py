@@ -508,3 +508,23 @@ def marts_from_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = latest_version(spark, clean_pub.table)
     marts = write_marts(spark, stored, out, src.bands_table(), CFG)
     return written_tables(spark, marts)
+
+
+# Review reports ----------------------------------------------------------------------
+
+
+def vertical_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings whose vertical differs from their category's dominant vertical."""
+    return Q.label_conflicts(_raw(spark, source_dir), "category", "vertical", ["row_id", "tool_name"])
+
+
+def category_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category labels with their loose form, count and canonical label."""
+    return C.label_variants(_raw(spark, source_dir), "category")
+
+
+def price_inconsistencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, listings whose highest plan price lies below the starting price."""
+    return Q.inverted_pairs(
+        _raw(spark, source_dir), "category", "starting_price_usd", "highest_plan_price_usd"
+    )

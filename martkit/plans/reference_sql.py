@@ -542,3 +542,29 @@ SELECT DISTINCT * FROM (
 
 # The raw listing table as stored.
 RAW_LISTING_TABLE = "SELECT * FROM tool_listings"
+
+# Listings whose vertical differs from their category's dominant vertical.
+VERTICAL_CONFLICTS = f"""WITH raw AS ({RAW_LISTINGS}), {_DOMINANT.format(src='raw')}
+SELECT r.row_id, r.tool_name, r.category, r.vertical, d.dominant_vertical
+FROM raw r JOIN dom d USING (category)
+WHERE r.vertical IS NOT NULL AND r.vertical <> d.dominant_vertical"""
+
+# Category labels, their loose form, count and canonical label.
+CATEGORY_LABEL_VARIANTS = f"""WITH raw AS ({RAW_LISTINGS}),
+c AS (SELECT category, count(*) AS n,
+             regexp_replace(lower(trim(category)), '[\\s_]+', '-', 'g') AS norm
+      FROM raw WHERE category IS NOT NULL GROUP BY category),
+r AS (SELECT *, row_number() OVER (PARTITION BY norm ORDER BY n DESC, category) AS rn,
+             count(*) OVER (PARTITION BY norm) AS v FROM c)
+SELECT r.category, r.norm AS normalized_category, CAST(r.n AS BIGINT) AS row_count,
+       k.category AS canonical_category, CAST(r.v AS BIGINT) AS variant_count
+FROM r JOIN r k ON k.norm = r.norm AND k.rn = 1"""
+
+# Listings with the highest plan price below the starting price, per category.
+INVERTED_PRICES_BY_CATEGORY = f"""WITH raw AS ({RAW_LISTINGS}),
+a AS (SELECT category,
+        count_if(starting_price_usd IS NOT NULL AND highest_plan_price_usd IS NOT NULL) AS p,
+        coalesce(count_if(highest_plan_price_usd < starting_price_usd), 0) AS i
+      FROM raw WHERE category IS NOT NULL GROUP BY category)
+SELECT category, CAST(p AS BIGINT) AS priced_rows, CAST(i AS BIGINT) AS inverted_rows,
+       CASE WHEN p > 0 THEN {_r('i * 100.0 / p', 1)} END AS inverted_pct FROM a"""
