@@ -147,10 +147,12 @@ def validated_load(
 
     A file lacking a listing column raises ``ValueError('Missing columns ...')``. Failed
     rules are logged as warnings; the loaded rows are returned unchanged with the report.
+    The parsed rows are checkpointed into the shared checkpoint folder, so the text is
+    parsed once for the report and for whoever uses the rows.
     """
     from martkit.sources.csv_exports import csv_scan
 
-    rows = csv_scan(spark, folder, check=True)
+    rows = csv_scan(spark, folder, check=True).checkpoint(eager=True)
     report = validation_report(rows, rules).collect()
     warn_failures(report, source=folder)
     return rows, report

@@ -19,7 +19,7 @@ from martkit.config import LISTING_COLUMNS, LISTING_TYPES, NULL_TOKENS
 from martkit.sources.storage import qualified
 
 EXTRA_COLUMNS: tuple[str, ...] = ("notes",)
-MAX_FIELDS = 64
+MAX_FIELDS = 32
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -148,27 +148,41 @@ def parse_lines(
     heads = headers(lines)
     if check:
         check_headers(heads, columns)
+    wanted = [*columns, *extra]
+    # Each column's field position is resolved once per file, in the header table.
+    positions = heads.select(
+        "__path",
+        *[
+            (F.array_position(F.col("__names"), F.lit(name)).cast("int") - 1).alias(f"__p{i}")
+            for i, name in enumerate(wanted)
+        ],
+    )
     numbered = number_lines(lines)
-    data = numbered.where(F.col("line_no") >= 1).join(heads.drop("__too_wide"), "__path")
-    data = data.select("__path", "line_no", _record(F.col("line"), MAX_FIELDS).alias("__rec"), "__names")
-    data = data.select("__path", "line_no", _field_array("__rec", MAX_FIELDS).alias("__fields"), "__names")
+    data = numbered.where(F.col("line_no") >= 1).join(positions, "__path")
+    data = data.select(
+        "__path", "line_no", _record(F.col("line"), MAX_FIELDS).alias("__rec"),
+        *[f"__p{i}" for i in range(len(wanted))],
+    )
+    data = data.select(
+        "__path", "line_no", _field_array("__rec", MAX_FIELDS).alias("__fields"),
+        *[f"__p{i}" for i in range(len(wanted))],
+    )
+    tokens = list(null_tokens)
 
-    def text(name: str) -> Column:
-        pos = F.array_position(F.col("__names"), F.lit(name)).cast("int")
-        v = F.when(pos > 0, F.element_at(F.col("__fields"), pos))
-        return F.when(v.isin(list(null_tokens)), F.lit(None).cast("string")).otherwise(v)
+    def text(i: int) -> Column:
+        v = F.get(F.col("__fields"), F.col(f"__p{i}"))
+        return F.when(v.isin(tokens), F.lit(None).cast("string")).otherwise(v)
 
     out = [relative_name(F.col("__path"), root).alias("file_name"), F.col("line_no")]
-    for name in columns:
-        t = LISTING_TYPES.get(name)
-        v = text(name)
+    for i, name in enumerate(wanted):
+        t = LISTING_TYPES.get(name) if i < len(columns) else None
+        v = text(i)
         if t is None or t.typeName() == "string":
             out.append(v.alias(name))
         elif t.typeName() == "long":
             out.append(v.cast("double").cast("bigint").alias(name))
         else:
             out.append(v.cast(t).alias(name))
-    out += [text(name).alias(name) for name in extra]
     return data.select(*out)
 
 
