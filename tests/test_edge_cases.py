@@ -34,7 +34,7 @@ def by_name(df, key="tool_name"):
     return {r[key]: r for r in df.collect()}
 
 
-def test_reference_cleaning_example(spark):
+def test_cleaning_example(spark):
     df = raw(spark, [
         ("a", "pm", "Business", True, 0.0, 18.0, 4, 4.7, 32),
         ("b", "pm", "Business", True, 5.0, None, 3, None, 20),
@@ -65,7 +65,7 @@ def _clean_marts_input(spark):
     return df.withColumn("is_freemium", F.col("free_plan") & (F.col("starting_price_usd") > 0))
 
 
-def test_reference_mart_examples(spark):
+def test_mart_examples(spark):
     clean = _clean_marts_input(spark)
     m1 = [tuple(r) for r in M.mart_category(clean).collect()]
     assert m1 == [
