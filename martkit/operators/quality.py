@@ -12,7 +12,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -372,3 +372,51 @@ def inverted_pairs(
         F.col("inverted_rows").cast("bigint"),
         round_half_even(pct, digits).alias("inverted_pct"),
     )
+
+
+def late_rows(
+    df: DataFrame,
+    order_col: str,
+    time_col: str,
+    min_lag_hours: float = 24.0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows whose ``time_col`` lies more than ``min_lag_hours`` before the latest
+    ``time_col`` of any row earlier in ``order_col`` order.
+
+    The running maximum over the whole order is a two-level prefix scan. Approximate
+    quantiles of ``order_col`` cut it into ``partitions`` ranges, and a row's range is
+    the number of cut points at or below its value, a function of the data alone. Each
+    range takes its own maximum, a table of one row per range carries the maxima of
+    earlier ranges, and the window runs only inside a range, so no task holds more than
+    one range. Rows with equal ``order_col`` (copies) share a range and do not count as
+    earlier than each other.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / n for i in range(1, n)]
+    cuts = df.agg(
+        F.array_sort(F.array_distinct(F.percentile_approx(F.col(order_col), probs, 10000)))
+    ).scalar() if probs else F.array().cast("array<bigint>")
+    # The cut points are bound to a column first: a subquery may not sit inside the
+    # higher-order function itself.
+    ranged = df.withColumn("__cuts", cuts).withColumn(
+        "__range", F.size(F.filter(F.col("__cuts"), lambda c: c <= F.col(order_col)))
+    ).drop("__cuts")
+    per_range = ranged.groupBy("__range").agg(F.max(time_col).alias("__range_max"))
+    before_range = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select(
+        "__range", F.max("__range_max").over(before_range).alias("__carried")
+    )
+    within = Window.partitionBy("__range").orderBy(order_col).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    scanned = ranged.withColumn("__within", F.max(time_col).over(within)).join(
+        carried, "__range"
+    )
+    latest = F.greatest(F.col("__within"), F.col("__carried"))
+    lag = F.timestamp_diff("MICROSECOND", F.col(time_col), latest) / F.lit(3.6e9)
+    out = scanned.withColumn("latest_earlier_capture", latest).withColumn("lag_hours", lag)
+    return out.where(F.col("lag_hours") > F.lit(float(min_lag_hours))).select(
+        *df.columns, "latest_earlier_capture", "lag_hours"
+    )

@@ -528,3 +528,9 @@ def price_inconsistencies(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.inverted_pairs(
         _raw(spark, source_dir), "category", "starting_price_usd", "highest_plan_price_usd"
     )
+
+
+def late_captures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings captured more than a day before a listing delivered earlier."""
+    raw = _src(spark, source_dir).listings().select("row_id", "tool_name", "category", "captured_at")
+    return Q.late_rows(raw, "row_id", "captured_at", 24.0)

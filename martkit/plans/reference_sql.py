@@ -568,3 +568,13 @@ a AS (SELECT category,
       FROM raw WHERE category IS NOT NULL GROUP BY category)
 SELECT category, CAST(p AS BIGINT) AS priced_rows, CAST(i AS BIGINT) AS inverted_rows,
        CASE WHEN p > 0 THEN {_r('i * 100.0 / p', 1)} END AS inverted_pct FROM a"""
+
+# Listings captured more than a day before some listing delivered earlier.
+LATE_CAPTURES = """WITH t AS (
+  SELECT row_id, tool_name, category, captured_at,
+         max(captured_at) OVER (ORDER BY row_id
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM tool_listings)
+SELECT row_id, tool_name, category, captured_at, latest AS latest_earlier_capture,
+       date_diff('microsecond', captured_at, latest) / 3.6e9 AS lag_hours
+FROM t WHERE date_diff('microsecond', captured_at, latest) > 24 * 3.6e9"""
