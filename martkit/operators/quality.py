@@ -374,35 +374,46 @@ def inverted_pairs(
     )
 
 
-def late_rows(
-    df: DataFrame,
-    order_col: str,
-    time_col: str,
-    min_lag_hours: float = 24.0,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Rows whose ``time_col`` lies more than ``min_lag_hours`` before the latest
-    ``time_col`` of any row earlier in ``order_col`` order.
+def order_ranges(df: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``__range``: which of about ``partitions`` ranges of ``order_col`` a row lies in.
 
-    The running maximum over the whole order is a two-level prefix scan. Approximate
-    quantiles of ``order_col`` cut it into ``partitions`` ranges, and a row's range is
-    the number of cut points at or below its value, a function of the data alone. Each
-    range takes its own maximum, a table of one row per range carries the maxima of
-    earlier ranges, and the window runs only inside a range, so no task holds more than
-    one range. Rows with equal ``order_col`` (copies) share a range and do not count as
-    earlier than each other.
+    Approximate quantiles of ``order_col`` give the cut points, and a row's range is the
+    number of cut points at or below its value: a function of the data alone, so a rerun
+    of a lost task puts every row in the same range. Rows with equal ``order_col`` share
+    a range. The cut points stay a scalar subquery; nothing reaches the driver.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
+    if not probs:
+        return df.withColumn("__range", F.lit(0))
     cuts = df.agg(
         F.array_sort(F.array_distinct(F.percentile_approx(F.col(order_col), probs, 10000)))
-    ).scalar() if probs else F.array().cast("array<bigint>")
+    ).scalar()
     # The cut points are bound to a column first: a subquery may not sit inside the
     # higher-order function itself.
-    ranged = df.withColumn("__cuts", cuts).withColumn(
+    return df.withColumn("__cuts", cuts).withColumn(
         "__range", F.size(F.filter(F.col("__cuts"), lambda c: c <= F.col(order_col)))
     ).drop("__cuts")
+
+
+def late_rows(
+    df: DataFrame,
+    order_col: str,
+    time_col: str,
+    min_lag_hours: float = 24.0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows whose ``time_col`` lies more than ``min_lag_hours`` before the latest
+    ``time_col`` of any row earlier in ``order_col`` order.
+
+    The running maximum over the whole order is a two-level prefix scan over
+    :func:`order_ranges`. Each range takes its own maximum, a table of one row per range
+    carries the maxima of earlier ranges, and the window runs only inside a range, so no
+    task holds more than one range. Rows with equal ``order_col`` (copies) share a range
+    and do not count as earlier than each other.
+    """
+    ranged = order_ranges(df, order_col, partitions)
     per_range = ranged.groupBy("__range").agg(F.max(time_col).alias("__range_max"))
     before_range = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_range.select(
@@ -420,3 +431,54 @@ def late_rows(
     return out.where(F.col("lag_hours") > F.lit(float(min_lag_hours))).select(
         *df.columns, "latest_earlier_capture", "lag_hours"
     )
+
+
+def value_changes(
+    df: DataFrame,
+    key: str,
+    order_col: str,
+    tracked: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows of a key whose ``tracked`` values differ from the key's previous row.
+
+    For every non-NULL ``key``, rows are taken in ``order_col`` order and each row is
+    compared, NULL-safely, with the one before it. A row that changes at least one
+    tracked column is returned with ``prev_<order_col>``, ``prev_<column>`` for each
+    tracked column and ``changed_columns``, the names that changed. A key's first row
+    and rows equal to their predecessor are not returned; copies (equal ``order_col``)
+    are identical, so they never count as a change.
+
+    One key may hold a large share of all rows, so the previous row is found in two
+    levels instead of one window per key: rows are split into ranges of ``order_col``
+    (:func:`order_ranges`), a window per (key, range) finds the previous row inside
+    the range, and a table of one row per (key, range) carries the last row of the
+    key's earlier ranges to each range's first row. A hot key is spread over all
+    ranges, and the carried table has at most one row per key and range.
+    """
+    tracked = list(tracked)
+    ranged = order_ranges(df.where(F.col(key).isNotNull()), order_col, partitions)
+    row = F.struct(*[F.col(c) for c in [order_col, *tracked]])
+    within = Window.partitionBy(key, "__range").orderBy(order_col)
+    with_prev = ranged.withColumn("__prev", F.lag(row).over(within))
+    last_rows = ranged.groupBy(key, "__range").agg(
+        F.max_by(row, F.col(order_col)).alias("__last")
+    )
+    carried = last_rows.select(
+        key,
+        "__range",
+        F.lag("__last").over(Window.partitionBy(key).orderBy("__range")).alias("__carried"),
+    )
+    joined = with_prev.join(carried, [key, "__range"])
+    prev = F.coalesce(F.col("__prev"), F.col("__carried"))
+    changed = {c: ~F.col(c).eqNullSafe(prev[c]) for c in tracked}
+    names = F.array_compact(F.array(*[F.when(flag, F.lit(c)) for c, flag in changed.items()]))
+    out = joined.withColumn("__prev_row", prev).withColumn("changed_columns", names)
+    return out.where(
+        F.col("__prev_row").isNotNull() & (F.size("changed_columns") > 0)
+    ).select(
+        *df.columns,
+        F.col(f"__prev_row.{order_col}").alias(f"prev_{order_col}"),
+        *[F.col(f"__prev_row.{c}").alias(f"prev_{c}") for c in tracked],
+        "changed_columns",
+    )

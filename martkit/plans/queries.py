@@ -534,3 +534,17 @@ def late_captures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings captured more than a day before a listing delivered earlier."""
     raw = _src(spark, source_dir).listings().select("row_id", "tool_name", "category", "captured_at")
     return Q.late_rows(raw, "row_id", "captured_at", 24.0)
+
+
+def category_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings whose category or prices differ from the previous delivery of the product.
+
+    Shows, per product name, the categories and prices it moved between in delivery order;
+    keeping the first row per name hides these moves from the clean catalog.
+    """
+    raw = _raw(spark, source_dir).select(
+        "row_id", "tool_name", "category", "starting_price_usd", "highest_plan_price_usd"
+    )
+    return Q.value_changes(
+        raw, "tool_name", "row_id", ["category", "starting_price_usd", "highest_plan_price_usd"]
+    )

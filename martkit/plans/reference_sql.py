@@ -578,3 +578,25 @@ LATE_CAPTURES = """WITH t AS (
 SELECT row_id, tool_name, category, captured_at, latest AS latest_earlier_capture,
        date_diff('microsecond', captured_at, latest) / 3.6e9 AS lag_hours
 FROM t WHERE date_diff('microsecond', captured_at, latest) > 24 * 3.6e9"""
+
+# Moves of a product between deliveries: each delivered row (copies once) against the
+# previous delivery of the same name.
+CATEGORY_DRIFT = f"""WITH raw AS (
+  SELECT DISTINCT row_id, tool_name, category, starting_price_usd, highest_plan_price_usd
+  FROM ({RAW_LISTINGS}) WHERE tool_name IS NOT NULL),
+p AS (
+  SELECT *, lag(row_id) OVER w AS prev_row_id, lag(category) OVER w AS prev_category,
+         lag(starting_price_usd) OVER w AS prev_starting_price_usd,
+         lag(highest_plan_price_usd) OVER w AS prev_highest_plan_price_usd
+  FROM raw WINDOW w AS (PARTITION BY tool_name ORDER BY row_id)),
+c AS (
+  SELECT *, list_filter([
+           CASE WHEN category IS DISTINCT FROM prev_category THEN 'category' END,
+           CASE WHEN starting_price_usd IS DISTINCT FROM prev_starting_price_usd
+                THEN 'starting_price_usd' END,
+           CASE WHEN highest_plan_price_usd IS DISTINCT FROM prev_highest_plan_price_usd
+                THEN 'highest_plan_price_usd' END], lambda x: x IS NOT NULL) AS changed_columns
+  FROM p WHERE prev_row_id IS NOT NULL)
+SELECT row_id, tool_name, category, starting_price_usd, highest_plan_price_usd, prev_row_id,
+       prev_category, prev_starting_price_usd, prev_highest_plan_price_usd, changed_columns
+FROM c WHERE len(changed_columns) > 0"""
