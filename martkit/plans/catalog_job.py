@@ -29,6 +29,8 @@ from martkit.sources.tables import Published, publish_table
 log = logging.getLogger("martkit.job")
 
 CLEAN_TABLE = "clean"
+# Delivery order of rows read from CSV exports: file name, then line number.
+EXPORT_ORDER = ("file_name", "line_no")
 
 
 @dataclass
@@ -180,5 +182,20 @@ def run_catalog_job_from_exports(
     rows = csv_scan(spark, folder, check=validate).checkpoint(eager=True)
     return run_catalog_job(
         spark, rows, mart_dir, rules, bands_df, validate=validate,
-        order_by=["file_name", "line_no"], config=config,
+        order_by=list(EXPORT_ORDER), config=config,
     )
+
+
+def clean_exports(
+    spark: SparkSession, folder: str, config: CatalogConfig = CatalogConfig()
+) -> DataFrame:
+    """The clean catalog of a folder of CSV export files, without writing anything.
+
+    The same cleaning as the catalog job, with file order deciding which row of a
+    product is first. Rows keep ``file_name`` and ``line_no`` (and any ``notes``), so
+    each clean row points back to its export line; this lets the catalog cleaned from
+    exports be compared with the one cleaned from the typed listing table.
+    """
+    from martkit.sources.csv_exports import csv_scan
+
+    return clean_catalog(csv_scan(spark, folder), config, list(EXPORT_ORDER))
