@@ -160,8 +160,7 @@ def distinct_values(df: DataFrame, column: str, order_by: str) -> DataFrame:
     The ranking window runs over the aggregated result, one row per distinct value.
     """
     firsts = keyed(df, column).groupBy(column).agg(F.min(order_by).alias("first_row_id"))
-    w = Window.orderBy(F.col("first_row_id"), F.col(column))
-    return firsts.withColumn("position", F.row_number().over(w).cast("bigint"))
+    return position_by(firsts, [F.col("first_row_id").asc(), F.col(column).asc()])
 
 
 # Joins and windows -----------------------------------------------------------------
@@ -211,10 +210,42 @@ def share_within(
     return df.withColumn(name, share)
 
 
+def order_ranges(
+    df: DataFrame, order_col: str | Column, partitions: int | None = None
+) -> DataFrame:
+    """Add ``__range``: which of about ``partitions`` ranges of ``order_col`` a row lies in.
+
+    Approximate quantiles of ``order_col`` (a numeric column or expression) give the cut
+    points, and a row's range is the number of cut points at or below its value: a
+    function of the data alone, so a rerun of a lost task puts every row in the same
+    range, and ranges follow the order of ``order_col``. Rows with equal ``order_col``
+    share a range; a NULL value falls in range 0. The cut points stay a scalar subquery;
+    nothing reaches the driver.
+    """
+    key = F.col(order_col) if isinstance(order_col, str) else order_col
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / n for i in range(1, n)]
+    if not probs:
+        return df.withColumn("__range", F.lit(0))
+    cuts = df.agg(
+        F.array_sort(F.array_distinct(F.percentile_approx(key, probs, 10000)))
+    ).scalar()
+    # The cut points are bound to a column first: a subquery may not sit inside the
+    # higher-order function itself.
+    return df.withColumn("__cuts", cuts).withColumn(
+        "__range", F.size(F.filter(F.col("__cuts"), lambda c: c <= key))
+    ).drop("__cuts")
+
+
 def position_by(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (which must be total for a stable numbering).
 
-    For aggregated results, whose row count is the number of groups.
+    For aggregated results over a bounded label set (categories, verticals, price
+    tiers, the ``k`` rows of a top-k): one window numbers all rows in one task, and the
+    aggregate is computed once. Splitting the numbering over ranges would need the
+    aggregate evaluated again for the cut points and range sizes, which costs more
+    scans of the base table than it saves.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.config import LISTING_COLUMNS
+from martkit.operators.aggregates import order_ranges
 from martkit.operators.cleaning import normalize_missing
 
 log = logging.getLogger("martkit.quality")
@@ -374,29 +375,6 @@ def inverted_pairs(
     )
 
 
-def order_ranges(df: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
-    """Add ``__range``: which of about ``partitions`` ranges of ``order_col`` a row lies in.
-
-    Approximate quantiles of ``order_col`` give the cut points, and a row's range is the
-    number of cut points at or below its value: a function of the data alone, so a rerun
-    of a lost task puts every row in the same range. Rows with equal ``order_col`` share
-    a range. The cut points stay a scalar subquery; nothing reaches the driver.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / n for i in range(1, n)]
-    if not probs:
-        return df.withColumn("__range", F.lit(0))
-    cuts = df.agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(F.col(order_col), probs, 10000)))
-    ).scalar()
-    # The cut points are bound to a column first: a subquery may not sit inside the
-    # higher-order function itself.
-    return df.withColumn("__cuts", cuts).withColumn(
-        "__range", F.size(F.filter(F.col("__cuts"), lambda c: c <= F.col(order_col)))
-    ).drop("__cuts")
-
-
 def late_rows(
     df: DataFrame,
     order_col: str,

@@ -189,13 +189,16 @@ def run_catalog_job_from_exports(
 def clean_exports(
     spark: SparkSession, folder: str, config: CatalogConfig = CatalogConfig()
 ) -> DataFrame:
-    """The clean catalog of a folder of CSV export files, without writing anything.
+    """The clean catalog of a folder of CSV export files, without writing any table.
 
     The same cleaning as the catalog job, with file order deciding which row of a
     product is first. Rows keep ``file_name`` and ``line_no`` (and any ``notes``), so
     each clean row points back to its export line; this lets the catalog cleaned from
-    exports be compared with the one cleaned from the typed listing table.
+    exports be compared with the one cleaned from the typed listing table. As in the
+    job, the parsed rows are checkpointed into the shared checkpoint folder, so the
+    text is parsed once for all cleaning statistics and the final pass.
     """
     from martkit.sources.csv_exports import csv_scan
 
-    return clean_catalog(csv_scan(spark, folder), config, list(EXPORT_ORDER))
+    rows = csv_scan(spark, folder).checkpoint(eager=True)
+    return clean_catalog(rows, config, list(EXPORT_ORDER))
