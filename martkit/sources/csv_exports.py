@@ -44,31 +44,46 @@ def scan_order(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` (0 for a file's first line) from per-split line counts.
-
-    Rows of one split are contiguous in scan order, so a line's place in its split is
-    its scan id minus the split's first id; earlier splits of the file give the offset.
+def split_table(lines: DataFrame) -> DataFrame:
+    """One row per file split: line count, line offset in its file, first scan id and
+    the file's header line.
+
+    One partial-then-final aggregate over the scan gives each split's count, first id
+    and first line; one window per file over these few rows turns the counts into
+    offsets and hands the first line of the file's first split (the header) to every
+    split of the file.
     """
-    splits = lines.groupBy("__path", "__block").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__seq").alias("__first")
-    )
-    before = Window.partitionBy("__path").orderBy("__block").rowsBetween(
-        Window.unboundedPreceding, -1
+    per_split = lines.groupBy("__path", "__block").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min("__seq").alias("__first"),
+        F.min_by("line", "__seq").alias("__first_line"),
     )
-    offsets = splits.select(
+    in_file = Window.partitionBy("__path").orderBy("__block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return per_split.select(
         "__path",
         "__block",
         "__first",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
+        F.first("__first_line").over(in_file).alias("__header"),
     )
-    return lines.join(offsets, ["__path", "__block"]).select(
-        "__path",
-        (F.col("__offset") + F.col("__seq") - F.col("__first")).cast("bigint").alias("line_no"),
-        "line",
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` (0 for a file's first line) from per-split line counts.
+
+    Rows of one split are contiguous in scan order, so a line's place in its split is
+    its scan id minus the split's first id; earlier splits of the file give the offset.
+    """
+    return lines.join(split_table(lines), ["__path", "__block"]).select(
+        "__path", _line_no().alias("line_no"), "line"
     )
 
 
+def _line_no() -> Column:
+    return (F.col("__offset") + F.col("__seq") - F.col("__first")).cast("bigint")
+
+
 def _record(line: Column, width: int) -> Column:
     """The line parsed into a struct of ``width`` text fields ``f0, f1, ...``.
 
@@ -108,16 +123,20 @@ def headers(lines: DataFrame, width: int = MAX_FIELDS) -> DataFrame:
 def check_headers(heads: DataFrame, required: Sequence[str] = LISTING_COLUMNS) -> None:
     """Raise ``ValueError('Missing columns ...')`` if any file lacks a required column.
 
-    Runs one small job over the header rows; what comes back is at most the list of
-    missing names and a flag, whatever the number of files.
+    Runs one small job over the header rows. What comes back is one row: the set of
+    missing names (at most the required names) and whether any header is too wide,
+    whatever the number of files.
     """
     req = F.array(*[F.lit(c) for c in required])
-    missing = heads.select(F.explode(F.array_except(req, F.col("__names"))).alias("m"))
-    found = missing.distinct().limit(len(required)).collect()
-    if found:
-        names = sorted(r["m"] for r in found)
-        raise ValueError(f"Missing columns: {names}")
-    if heads.where(F.col("__too_wide")).limit(1).count():
+    found = heads.select(
+        F.explode_outer(F.array_except(req, F.col("__names"))).alias("m"), "__too_wide"
+    ).agg(
+        F.array_sort(F.collect_set("m")).alias("missing"),
+        F.coalesce(F.bool_or("__too_wide"), F.lit(False)).alias("too_wide"),
+    ).first()
+    if found["missing"]:
+        raise ValueError(f"Missing columns: {list(found['missing'])}")
+    if found["too_wide"]:
         raise ValueError(f"an export file has more than {MAX_FIELDS} columns")
 
 
@@ -140,26 +159,34 @@ def parse_lines(
     """Typed listing rows of scan-ordered export lines (see :func:`scan_order`).
 
     ``root`` is the qualified export folder; file names are given relative to it. Data
-    lines join their file's header (one row per file, broadcast when small) and each
+    lines join a table of one row per file split (broadcast when small) holding their
+    line offset and the positions of the columns in their file's header, and each
     column takes the field at its name's position. Missing-value tokens become NULL in
     every column; flags, prices and counts are cast to the listing types, counts through
     double so that ``"3.0"`` is 3. Other text is kept exactly.
     """
-    heads = headers(lines)
     if check:
-        check_headers(heads, columns)
+        check_headers(headers(lines), columns)
     wanted = [*columns, *extra]
-    # Each column's field position is resolved once per file, in the header table.
-    positions = heads.select(
-        "__path",
+    # Every split carries its offset and the positions of the wanted columns in its
+    # file's header, so the lines take both from one join with a table of one row per
+    # split, and the text is scanned once for that table and once for the data.
+    names = _field_array("__hrec", MAX_FIELDS)
+    info = split_table(lines).select(
+        "__path", "__block", "__first", "__offset",
+        _record(F.col("__header"), MAX_FIELDS).alias("__hrec"),
+    ).select(
+        "__path", "__block", "__first", "__offset",
         *[
-            (F.array_position(F.col("__names"), F.lit(name)).cast("int") - 1).alias(f"__p{i}")
+            (F.array_position(names, F.lit(name)).cast("int") - 1).alias(f"__p{i}")
             for i, name in enumerate(wanted)
         ],
     )
-    numbered = number_lines(lines)
-    data = numbered.where(F.col("line_no") >= 1).join(positions, "__path")
-    data = data.select(
+    numbered = lines.join(info, ["__path", "__block"]).select(
+        "__path", _line_no().alias("line_no"), "line",
+        *[f"__p{i}" for i in range(len(wanted))],
+    )
+    data = numbered.where(F.col("line_no") >= 1).select(
         "__path", "line_no", _record(F.col("line"), MAX_FIELDS).alias("__rec"),
         *[f"__p{i}" for i in range(len(wanted))],
     )
