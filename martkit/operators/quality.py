@@ -294,21 +294,39 @@ def validation_by_file(
 
     ``files`` lists every file name; uniqueness looks for repeats within one file. A file
     without rows has zero counts and passes.
+
+    With one uniqueness rule (the usual suite), the rows are read once: they are first
+    combined per (file, value of the unique column), which keeps every count of the
+    other rules and gives the repeats per file, and then per file. Both steps are
+    partial-then-final aggregates, so a value repeated on many rows is combined before
+    it moves.
     """
     rules = [r for r in rules if r.rule in ROW_RULES]
     data = normalize_missing(parsed)
     present = set(data.columns)
-    aggs = [F.count(F.lit(1)).alias("__n")]
+    counts = {"__n": F.count(F.lit(1))}
     for r in rules:
         if r.column not in present:
             continue
-        aggs.append(F.count_if(F.col(r.column).isNull()).alias(f"__m{r.rule_id}"))
+        counts[f"__m{r.rule_id}"] = F.count_if(F.col(r.column).isNull())
         if r.rule != "unique":
-            aggs.append(F.count_if(violation(r, data)).alias(f"__u{r.rule_id}"))
-    per_file = data.groupBy(file_column).agg(*aggs)
+            counts[f"__u{r.rule_id}"] = F.count_if(violation(r, data))
+    aggs = [expr.alias(name) for name, expr in counts.items()]
+    unique = [r for r in rules if r.rule == "unique" and r.column in present]
+    combined = unique[0] if len(unique) == 1 else None
+    if combined is None:
+        per_file = data.groupBy(file_column).agg(*aggs)
+    else:
+        key = combined.column
+        per_value = data.groupBy(file_column, key).agg(*aggs)
+        repeats = F.when(F.col(key).isNotNull() & (F.col("__n") > 1), F.col("__n"))
+        per_file = per_value.groupBy(file_column).agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.sum(repeats).alias(f"__u{combined.rule_id}"),
+        )
     out = files.select(file_column).distinct().join(per_file, file_column, "left")
     for r in rules:
-        if r.rule == "unique" and r.column in present:
+        if r.rule == "unique" and r.column in present and r is not combined:
             dups = _duplicate_rows(data, r.column, [file_column]).withColumnRenamed(
                 "dups", f"__u{r.rule_id}"
             )
