@@ -63,6 +63,7 @@ def split_table(lines: DataFrame) -> DataFrame:
     return per_split.select(
         "__path",
         "__block",
+        "__n",
         "__first",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
         F.first("__first_line").over(in_file).alias("__header"),
@@ -236,3 +237,41 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
     return headers(read_lines(spark, folder)).select(
         relative_name(F.col("__path"), root).alias("file_name")
     )
+
+
+def export_layouts(
+    spark: SparkSession, folder: str, columns: Sequence[str] = LISTING_COLUMNS
+) -> DataFrame:
+    """One row per export file: its header columns, how they differ from ``columns``,
+    and its number of data rows.
+
+    ``standard_order`` is true when the header starts with ``columns`` in that order;
+    ``extra_columns`` and ``missing_columns`` compare the header with ``columns`` as
+    sets. Exports from producers with another layout show up here before their rows are
+    bound by name. Both the headers and the row counts come from the one per-split table,
+    so the text is scanned once.
+    """
+    root = qualified(spark, folder)
+    splits = split_table(read_lines(spark, folder))
+    rows = splits.groupBy("__path").agg(
+        (F.sum("__n") - F.lit(1)).cast("bigint").alias("data_rows"),
+        F.first(F.col("__header")).alias("__header"),
+    )
+    parsed = rows.select(
+        "__path", "data_rows", _record(F.col("__header"), MAX_FIELDS).alias("__hrec")
+    )
+    names = F.filter(_field_array("__hrec", MAX_FIELDS), lambda c: c.isNotNull())
+    wanted = F.array(*[F.lit(c) for c in columns])
+    head = F.slice(F.col("header_columns"), 1, len(columns))
+    return parsed.select(
+        relative_name(F.col("__path"), root).alias("file_name"),
+        names.alias("header_columns"),
+        "data_rows",
+    ).select(
+        "file_name",
+        "header_columns",
+        (head == wanted).alias("standard_order"),
+        F.array_except(F.col("header_columns"), wanted).alias("extra_columns"),
+        F.array_except(wanted, F.col("header_columns")).alias("missing_columns"),
+        "data_rows",
+    )
