@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martkit.llm import mixing
+from martkit.llm import bpe, mixing
 from martkit.llm import quality_rules as rules
 
 
@@ -20,3 +23,19 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document and whether it passes its language's and source's limits."""
     return rules.quality_rules(_table(spark, folder, "documents")).drop("n_lines")
+
+
+def word_vocabulary() -> str:
+    """Path of the word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document, and digests of its token ids and of the decoded text."""
+    encoded = bpe.encode(_table(spark, folder, "documents"), word_vocabulary())
+    return bpe.decode(encoded, word_vocabulary()).select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
