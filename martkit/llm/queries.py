@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import bpe, mixing
 from martkit.llm import quality_rules as rules
+from martkit.llm.quality_ranking import quality_scores
+from martkit.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +41,32 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept for measuring accuracy: a quarter, by checksum."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def _learnable(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    labels = _table(spark, folder, "labels")
+    return labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels that are not held out."""
+    scores = toxicity_scores(_table(spark, folder, "documents"), _learnable(spark, folder, "toxic"))
+    return _predictions(scores, 0.3)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from the labels that are not held out."""
+    scores = quality_scores(_table(spark, folder, "documents"), _learnable(spark, folder, "quality"), 0.7)
+    return _predictions(scores, 0.7)
