@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import bpe, mixing
 from martkit.llm import quality_rules as rules
+from martkit.llm.neighbours import nearest_neighbours
 from martkit.llm.quality_ranking import quality_scores
 from martkit.llm.toxicity import toxicity_scores
 
@@ -70,3 +71,9 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document, learned from the labels that are not held out."""
     scores = quality_scores(_table(spark, folder, "documents"), _learnable(spark, folder, "quality"), 0.7)
     return _predictions(scores, 0.7)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding, by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
