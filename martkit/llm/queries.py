@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martkit.llm import bpe, mixing
 from martkit.llm import quality_rules as rules
 from martkit.llm.neighbours import nearest_neighbours
+from martkit.llm.phrase_dedup import remove_repeated_passages
 from martkit.llm.quality_ranking import quality_scores
 from martkit.llm.toxicity import toxicity_scores
 
@@ -77,3 +78,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding, by inner product."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document before and after removing passages that occur earlier."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
