@@ -12,6 +12,7 @@ from martkit.llm import quality_rules as rules
 from martkit.llm.neighbours import nearest_neighbours
 from martkit.llm.phrase_dedup import remove_repeated_passages
 from martkit.llm.quality_ranking import quality_scores
+from martkit.llm.shingle_join import similar_texts
 from martkit.llm.toxicity import toxicity_scores
 
 
@@ -85,3 +86,8 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 75% of their five-word shingles."""
+    return similar_texts(_table(spark, folder, "documents"))
