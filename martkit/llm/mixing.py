@@ -152,10 +152,11 @@ def mixed_documents(docs: DataFrame, seed: int = 0, weights=WEIGHTS, max_repeats
     """The mixed corpus itself: the rows of ``docs``, each as often as the mix takes it.
 
     Documents stay whole, so the one at a source's cut is taken when at least half of it fits.
-    All columns of ``docs`` are returned as they are.
+    All columns of ``docs`` are returned as they are. Documents without words give nothing to the
+    mix and are left out.
     """
     _, plan = plan_mix(docs, seed, weights, max_repeats)
-    rows = docs.select(
+    rows = docs.where(F.regexp_like("text", F.lit(WORD))).select(
         F.struct("*").alias("doc"), "source", random_key(F.col("doc_id"), seed).alias("key")
     )
     copies = (F.col("passes") + _again(True)).cast("int")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import bpe, mixing
 from martkit.llm import quality_rules as rules
+from martkit.llm.line_dedup import remove_repeated_lines
 from martkit.llm.neighbours import nearest_neighbours
 from martkit.llm.phrase_dedup import remove_repeated_passages
 from martkit.llm.quality_ranking import quality_scores
@@ -51,7 +52,8 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def _learnable(spark: SparkSession, folder: str, label: str) -> DataFrame:
+def learnable_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Labels that are not held out, as ``doc_id`` and ``label``."""
     labels = _table(spark, folder, "labels")
     return labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
 
@@ -65,13 +67,13 @@ def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learned from the labels that are not held out."""
-    scores = toxicity_scores(_table(spark, folder, "documents"), _learnable(spark, folder, "toxic"))
+    scores = toxicity_scores(_table(spark, folder, "documents"), learnable_labels(spark, folder, "toxic"))
     return _predictions(scores, 0.3)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document, learned from the labels that are not held out."""
-    scores = quality_scores(_table(spark, folder, "documents"), _learnable(spark, folder, "quality"), 0.7)
+    scores = quality_scores(_table(spark, folder, "documents"), learnable_labels(spark, folder, "quality"), 0.7)
     return _predictions(scores, 0.7)
 
 
@@ -91,3 +93,9 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 75% of their five-word shingles."""
     return similar_texts(_table(spark, folder, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the lines that repeat no earlier line, and how many were removed."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).select("doc_id", "lines_removed", "text")

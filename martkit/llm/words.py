@@ -27,6 +27,8 @@ def _byte_table(separators: bytes) -> np.ndarray:
 SPACED = _byte_table(b" \t\n\x0b\x0c\r")
 #: Words end at any ASCII character that is not a letter.
 LETTERS = _byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
+#: Words end at any ASCII character that is neither a letter nor a digit.
+ALPHANUMERIC = _byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 @cache
@@ -88,3 +90,10 @@ def hash_windows(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.n
     at = np.flatnonzero(~crosses)
     hashes = mix((sums[at + size] - sums[at]) * down[at] + np.uint64(size))
     return hashes, at
+
+
+def hash_runs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for all words of each text, in their order."""
+    up, down = _sized_powers(len(words) + 1)
+    sums = np.r_[np.uint64(0), np.cumsum(words * up[: len(words)], dtype=np.uint64)]
+    return mix((sums[bounds[1:]] - sums[bounds[:-1]]) * down[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
