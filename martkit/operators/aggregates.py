@@ -7,6 +7,7 @@ shuffle, so a key holding a large share of the rows is combined before it moves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -231,11 +232,23 @@ def order_ranges(
     cuts = df.agg(
         F.array_sort(F.array_distinct(F.percentile_approx(key, probs, 10000)))
     ).scalar()
-    # The cut points are bound to a column first: a subquery may not sit inside the
-    # higher-order function itself.
-    return df.withColumn("__cuts", cuts).withColumn(
-        "__range", F.size(F.filter(F.col("__cuts"), lambda c: c <= key))
-    ).drop("__cuts")
+    # Of n cut points about every sqrt(n)-th is compared first, then only those up to the
+    # next one, so a row's cost hardly grows with the number of ranges. The cut points are
+    # bound to columns first: a subquery may not sit inside a higher-order function.
+    step = math.isqrt(n - 1) + 1
+    below = lambda points: F.size(F.filter(points, lambda c: c <= key))
+    coarse = F.filter("__cuts", lambda _, i: i % step == 0)
+    marks = df.sparkSession.range(1).select(cuts.alias("__cuts")).select(coarse).scalar()
+    start = (F.col("__mark") - 1) * step
+    return (
+        df.withColumns({"__cuts": cuts, "__marks": marks})
+        .withColumn("__mark", below(F.col("__marks")))
+        .withColumn(
+            "__range",
+            F.when(F.col("__mark") == 0, 0).otherwise(start + below(F.slice("__cuts", start + 1, step))),
+        )
+        .drop("__cuts", "__marks", "__mark")
+    )
 
 
 def position_by(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

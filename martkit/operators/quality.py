@@ -176,9 +176,12 @@ def validation_report(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
 
 def expect_exists(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Soft schema check: one row per ``exists`` rule, true when the column is present."""
-    sel = [r for r in rules if r.rule == "exists"]
-    return validation_report(df, sel).select("rule_id", "column_name", "success")
+    """Soft schema check: one row per ``exists`` rule, true when the column is present.
+
+    The answer comes from the schema; no row is read.
+    """
+    found = [(r.rule_id, r.column, r.column in df.columns) for r in rules if r.rule == "exists"]
+    return df.sparkSession.createDataFrame(found, "rule_id int, column_name string, success boolean")
 
 
 def _expect(df: DataFrame, rules: Iterable[Rule], kind: str) -> DataFrame:

@@ -24,7 +24,7 @@ from martkit.operators.marts import MART_NAMES, all_marts
 from martkit.operators.profiling import overview, tier_breakdown, top_categories
 from martkit.operators.quality import Rule, require_columns, validation_report, warn_failures
 from martkit.sources.catalog import price_bands
-from martkit.sources.tables import Published, publish_table
+from martkit.sources.tables import Published, publish_table, work_table
 
 log = logging.getLogger("martkit.job")
 
@@ -149,12 +149,12 @@ def validated_load(
 
     A file lacking a listing column raises ``ValueError('Missing columns ...')``. Failed
     rules are logged as warnings; the loaded rows are returned unchanged with the report.
-    The parsed rows are checkpointed into the shared checkpoint folder, so the text is
-    parsed once for the report and for whoever uses the rows.
+    The parsed rows are written to the shared working folder, so the text is parsed once
+    for the report and for whoever uses the rows.
     """
     from martkit.sources.csv_exports import csv_scan
 
-    rows = csv_scan(spark, folder, check=True).checkpoint(eager=True)
+    rows = work_table(csv_scan(spark, folder, check=True), "parsed-exports")
     report = validation_report(rows, rules).collect()
     warn_failures(report, source=folder)
     return rows, report
@@ -172,14 +172,14 @@ def run_catalog_job_from_exports(
     """The catalog job over a folder of CSV export files.
 
     Every file's header is checked before anything else (a missing listing column stops
-    the run before any write). The parsed rows are then checkpointed into the shared
-    checkpoint folder, so the text is parsed once for the rule suite and the cleaning,
-    and a lost executor recovers from the checkpoint rather than by re-parsing. File
+    the run before any write). The parsed rows are then written to the shared
+    working folder, so the text is parsed once for the rule suite and the cleaning, and a
+    lost executor recovers from there rather than by re-parsing. File
     order (file name, then line number) decides which row of a product is first.
     """
     from martkit.sources.csv_exports import csv_scan
 
-    rows = csv_scan(spark, folder, check=validate).checkpoint(eager=True)
+    rows = work_table(csv_scan(spark, folder, check=validate), "parsed-exports")
     return run_catalog_job(
         spark, rows, mart_dir, rules, bands_df, validate=validate,
         order_by=list(EXPORT_ORDER), config=config,
@@ -195,10 +195,10 @@ def clean_exports(
     product is first. Rows keep ``file_name`` and ``line_no`` (and any ``notes``), so
     each clean row points back to its export line; this lets the catalog cleaned from
     exports be compared with the one cleaned from the typed listing table. As in the
-    job, the parsed rows are checkpointed into the shared checkpoint folder, so the
-    text is parsed once for all cleaning statistics and the final pass.
+    job, the parsed rows are written to the shared working folder, so the text is parsed
+    once for all cleaning statistics and the final pass.
     """
     from martkit.sources.csv_exports import csv_scan
 
-    rows = csv_scan(spark, folder).checkpoint(eager=True)
+    rows = work_table(csv_scan(spark, folder), "parsed-exports")
     return clean_catalog(rows, config, list(EXPORT_ORDER))

@@ -21,7 +21,6 @@ from martkit.operators import quality as Q
 from martkit.sources.catalog import CatalogSource, band_ranks
 
 CFG = CatalogConfig()
-APPROX = CatalogConfig(exact=False)
 
 
 def _src(spark: SparkSession, source_dir: str) -> CatalogSource:
@@ -467,7 +466,7 @@ def rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parquet_sink(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the raw listings as a new Parquet table version; rows and bytes written."""
+    """Write the raw listings as a plain Parquet folder; rows and bytes written."""
     from martkit.sources.storage import fresh_dir
     from martkit.sources.tables import parquet_sink as sink
 

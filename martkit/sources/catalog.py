@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.config import DEFAULT_PRICE_BANDS
 from martkit.operators.quality import Rule, rules_from_table
 from martkit.sources.tables import parquet_scan
 
@@ -57,7 +56,7 @@ def price_bands(df: DataFrame) -> list[tuple[str, float | None]]:
     if len(rows) > MAX_BANDS:
         raise ValueError(f"price band table holds more than {MAX_BANDS} bands")
     if not rows:
-        return list(DEFAULT_PRICE_BANDS)
+        raise ValueError("the price band table is empty")
     return [(str(r["label"]), None if r["u"] is None else float(r["u"])) for r in rows]
 
 

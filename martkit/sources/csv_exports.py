@@ -1,11 +1,15 @@
 """Folders of raw CSV export files, read into typed listing columns.
 
 Exports differ in column order and extra columns, so each file's header binds its
-fields by name. Lines are read as text and split with Spark's CSV expression
-(``from_csv``), which handles quoting and doubled quotes. Line numbers come from the scan
+fields by name. Lines are read as text and split by a regular expression that handles
+quoting and doubled quotes, whatever the number of fields. Line numbers come from the scan
 itself: each file split counts its lines, a small per-split table turns the counts into
 offsets, and a line's number is its split's offset plus its place in the split, so even
-a very large file is numbered by many tasks.
+a very large file is numbered by many tasks. That table also holds each file's header; it
+is written once, so the text is scanned twice: for the table and for the rows.
+
+A line that does not fit its file's header stops the load with an error that names file and
+line. ``export_rejects`` lists such lines.
 """
 
 from __future__ import annotations
@@ -17,10 +21,14 @@ from pyspark.sql import functions as F
 
 from martkit.config import LISTING_COLUMNS, LISTING_TYPES, NULL_TOKENS
 from martkit.sources.storage import qualified
+from martkit.sources.tables import work_table
 
 EXTRA_COLUMNS: tuple[str, ...] = ("notes",)
-MAX_FIELDS = 32
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+#: A field after its comma (lines get one in front), and a complete quoted field.
+FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+QUOTED = r'^"(?:[^"]++|"")*+"$'
+FLAGS = {"true": True, "True": True, "false": False, "False": False}
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -70,75 +78,40 @@ def split_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` (0 for a file's first line) from per-split line counts.
-
-    Rows of one split are contiguous in scan order, so a line's place in its split is
-    its scan id minus the split's first id; earlier splits of the file give the offset.
-    """
-    return lines.join(split_table(lines), ["__path", "__block"]).select(
-        "__path", _line_no().alias("line_no"), "line"
-    )
-
-
 def _line_no() -> Column:
     return (F.col("__offset") + F.col("__seq") - F.col("__first")).cast("bigint")
 
 
-def _record(line: Column, width: int) -> Column:
-    """The line parsed into a struct of ``width`` text fields ``f0, f1, ...``.
+def _fields(line: Column) -> Column:
+    """All fields of a line as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
 
-    The parse sits inside a generator (explode of a one-element array), so it runs once
-    per line: expressions above read the generator's output and the optimizer cannot
-    copy the parse into every column, filter and aggregate that uses a field.
-    """
-    schema = ", ".join(f"f{i} STRING" for i in range(width))
-    return F.explode(F.array(F.from_csv(line, schema, _CSV_OPTIONS)))
 
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
-def _field_array(record: str, width: int) -> Column:
-    """The fields of a parsed record column as an array."""
-    return F.array(*[F.col(f"{record}.f{i}") for i in range(width)])
 
+def file_splits(lines: DataFrame) -> DataFrame:
+    """The split table of an export scan with each file's header names, written once."""
+    names = F.transform(_fields(F.col("__header")), _unquoted)
+    return work_table(split_table(lines).withColumn("__names", names).drop("__header"), "export-splits")
 
-def headers(lines: DataFrame, width: int = MAX_FIELDS) -> DataFrame:
-    """One row per file: its path and header field names (plus an overflow flag).
 
-    A header is the first line of a file's first split, so only rows of splits that start
-    at offset 0 are read, and each file is reduced to its first line by a partial
-    aggregate before anything moves.
-    """
-    first = (
-        lines.where(F.col("__block") == 0)
-        .groupBy("__path")
-        .agg(F.min_by("line", "__seq").alias("line"))
-    )
-    parsed = first.select("__path", _record(F.col("line"), width + 1).alias("__rec"))
-    return parsed.select(
-        "__path",
-        _field_array("__rec", width).alias("__names"),
-        F.col(f"__rec.f{width}").isNotNull().alias("__too_wide"),
-    )
+def missing_columns(required: Sequence[str]) -> Column:
+    """Names of ``required`` that a file's header lacks."""
+    return F.array_except(F.array(*[F.lit(c) for c in required]), F.col("__names"))
 
 
-def check_headers(heads: DataFrame, required: Sequence[str] = LISTING_COLUMNS) -> None:
+def check_headers(splits: DataFrame, required: Sequence[str] = LISTING_COLUMNS) -> None:
     """Raise ``ValueError('Missing columns ...')`` if any file lacks a required column.
 
-    Runs one small job over the header rows. What comes back is one row: the set of
-    missing names (at most the required names) and whether any header is too wide,
-    whatever the number of files.
+    What comes back is one row, the set of missing names, whatever the number of files.
     """
-    req = F.array(*[F.lit(c) for c in required])
-    found = heads.select(
-        F.explode_outer(F.array_except(req, F.col("__names"))).alias("m"), "__too_wide"
-    ).agg(
-        F.array_sort(F.collect_set("m")).alias("missing"),
-        F.coalesce(F.bool_or("__too_wide"), F.lit(False)).alias("too_wide"),
-    ).first()
-    if found["missing"]:
-        raise ValueError(f"Missing columns: {list(found['missing'])}")
-    if found["too_wide"]:
-        raise ValueError(f"an export file has more than {MAX_FIELDS} columns")
+    missing = splits.select(F.explode(missing_columns(required)).alias("m"))
+    found = missing.agg(F.array_sort(F.collect_set("m"))).first()[0]
+    if found:
+        raise ValueError(f"Missing columns: {list(found)}")
 
 
 def relative_name(path_col: Column, root: str) -> Column:
@@ -149,69 +122,84 @@ def relative_name(path_col: Column, root: str) -> Column:
     ).otherwise(path_col)
 
 
-def parse_lines(
+def _typed(name: str, text: Column, typed: bool) -> Column:
+    """A field's value in its column's type; text that does not convert gives NULL."""
+    kind = LISTING_TYPES[name].typeName() if typed and name in LISTING_TYPES else "string"
+    if kind == "boolean":
+        value = F.lit(None).cast("boolean")
+        for word, flag in FLAGS.items():
+            value = F.when(text == word, F.lit(flag)).otherwise(value)
+        return value
+    if kind == "long":
+        return text.try_cast("double").try_cast("bigint")
+    return text if kind == "string" else text.try_cast(LISTING_TYPES[name])
+
+
+def read_fields(
     lines: DataFrame,
+    splits: DataFrame,
     root: str,
     columns: Sequence[str] = LISTING_COLUMNS,
     extra: Sequence[str] = EXTRA_COLUMNS,
     null_tokens: Sequence[str] = NULL_TOKENS,
-    check: bool = True,
 ) -> DataFrame:
-    """Typed listing rows of scan-ordered export lines (see :func:`scan_order`).
+    """Every data line with its typed values and, if it is malformed, the ``reason``.
 
-    ``root`` is the qualified export folder; file names are given relative to it. Data
-    lines join a table of one row per file split (broadcast when small) holding their
-    line offset and the positions of the columns in their file's header, and each
-    column takes the field at its name's position. Missing-value tokens become NULL in
-    every column; flags, prices and counts are cast to the listing types, counts through
-    double so that ``"3.0"`` is 3. Other text is kept exactly.
+    Lines join the table of one row per file split (broadcast when small), which holds
+    their line offset and their file's header. Missing-value tokens become NULL in every
+    column; counts are read through double, so that ``"3.0"`` is 3. Other text is kept
+    exactly.
     """
-    if check:
-        check_headers(headers(lines), columns)
     wanted = [*columns, *extra]
-    # Every split carries its offset and the positions of the wanted columns in its
-    # file's header, so the lines take both from one join with a table of one row per
-    # split, and the text is scanned once for that table and once for the data.
-    names = _field_array("__hrec", MAX_FIELDS)
-    info = split_table(lines).select(
-        "__path", "__block", "__first", "__offset",
-        _record(F.col("__header"), MAX_FIELDS).alias("__hrec"),
-    ).select(
-        "__path", "__block", "__first", "__offset",
-        *[
-            (F.array_position(names, F.lit(name)).cast("int") - 1).alias(f"__p{i}")
-            for i, name in enumerate(wanted)
-        ],
-    )
-    numbered = lines.join(info, ["__path", "__block"]).select(
-        "__path", _line_no().alias("line_no"), "line",
-        *[f"__p{i}" for i in range(len(wanted))],
-    )
-    data = numbered.where(F.col("line_no") >= 1).select(
-        "__path", "line_no", _record(F.col("line"), MAX_FIELDS).alias("__rec"),
-        *[f"__p{i}" for i in range(len(wanted))],
-    )
+    position = [(F.array_position("__names", F.lit(c)).cast("int") - 1).alias(f"__p{i}") for i, c in enumerate(wanted)]
+    width = F.size("__names").alias("__width")
+    info = splits.select("__path", "__block", "__first", "__offset", width, *position)
+    numbered = lines.join(info, ["__path", "__block"]).withColumn("line_no", _line_no())
+    # The split sits inside a generator, so it runs once per line: the optimizer cannot
+    # copy it into every column that uses a field.
+    data = numbered.where(F.col("line_no") >= 1).withColumn("__fields", F.explode(F.array(_fields(F.col("line")))))
+    tokens = list(null_tokens)
+    texts = []
+    for i in range(len(wanted)):
+        value = _unquoted(F.get(F.col("__fields"), F.col(f"__p{i}")))
+        texts.append(F.when(value.isin(tokens), F.lit(None).cast("string")).otherwise(value).alias(f"__t{i}"))
     data = data.select(
-        "__path", "line_no", _field_array("__rec", MAX_FIELDS).alias("__fields"),
-        *[f"__p{i}" for i in range(len(wanted))],
+        relative_name(F.col("__path"), root).alias("file_name"), "line_no", "line", "__fields", "__width", *texts
     )
-    tokens = list(null_tokens)
+    typed = [_typed(c, F.col(f"__t{i}"), i < len(columns)).alias(c) for i, c in enumerate(wanted)]
+    broken = F.exists("__fields", lambda f: f.startswith('"') & ~F.regexp_like(f, F.lit(QUOTED)))
+    reason = F.when(broken, "open quote").when(F.size("__fields") != F.col("__width"), "field count")
+    for i, name in enumerate(columns):
+        if name in LISTING_TYPES and LISTING_TYPES[name].typeName() != "string":
+            reason = reason.when(F.col(f"__t{i}").isNotNull() & typed[i].isNull(), F.lit(f"value of {name}"))
+    return data.select("file_name", "line_no", "line", reason.alias("reason"), *typed)
 
-    def text(i: int) -> Column:
-        v = F.get(F.col("__fields"), F.col(f"__p{i}"))
-        return F.when(v.isin(tokens), F.lit(None).cast("string")).otherwise(v)
 
-    out = [relative_name(F.col("__path"), root).alias("file_name"), F.col("line_no")]
-    for i, name in enumerate(wanted):
-        t = LISTING_TYPES.get(name) if i < len(columns) else None
-        v = text(i)
-        if t is None or t.typeName() == "string":
-            out.append(v.alias(name))
-        elif t.typeName() == "long":
-            out.append(v.cast("double").cast("bigint").alias(name))
-        else:
-            out.append(v.cast(t).alias(name))
-    return data.select(*out)
+def parse_lines(
+    lines: DataFrame,
+    root: str,
+    columns: Sequence[str] = LISTING_COLUMNS,
+    extra: Sequence[str] = EXTRA_COLUMNS,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    check: bool = True,
+    splits: DataFrame | None = None,
+) -> DataFrame:
+    """Typed listing rows of scan-ordered export lines (see :func:`scan_order`).
+
+    ``root`` is the qualified export folder; file names are given relative to it. A
+    malformed line raises an error that names its file and number when the rows are read.
+    """
+    splits = file_splits(lines) if splits is None else splits
+    if check:
+        check_headers(splits, columns)
+    rows = read_fields(lines, splits, root, columns, extra, null_tokens)
+    message = F.concat(
+        F.lit("malformed line "), F.col("line_no").cast("string"), F.lit(" of "), F.col("file_name"),
+        F.lit(": "), F.col("reason"),
+    )
+    # As a filter the check stays in the plan whichever columns are used.
+    fine = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return rows.where(fine).drop("line", "reason")
 
 
 def csv_scan(
@@ -231,12 +219,36 @@ def csv_scan(
     return parse_lines(lines, qualified(spark, folder), columns, extra, null_tokens, check)
 
 
-def export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Relative names of all export files with a header line, data rows or not."""
-    root = qualified(spark, folder)
-    return headers(read_lines(spark, folder)).select(
-        relative_name(F.col("__path"), root).alias("file_name")
+def csv_scan_with_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`csv_scan`, and the names of all files with a header, rows or not."""
+    root, lines = qualified(spark, folder), read_lines(spark, folder)
+    splits = file_splits(lines)
+    files = splits.select(relative_name(F.col("__path"), root).alias("file_name")).distinct()
+    return parse_lines(lines, root, splits=splits), files
+
+
+def rejects(rows: DataFrame, splits: DataFrame, root: str, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """Malformed lines among the rows of :func:`read_fields`, and headers that lack a column."""
+    missing = missing_columns(columns)
+    heads = splits.where((F.col("__block") == 0) & (F.size(missing) > 0)).select(
+        relative_name(F.col("__path"), root).alias("file_name"),
+        F.lit(0).cast("bigint").alias("line_no"),
+        F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")).alias("reason"),
+        F.array_join("__names", ",").alias("line"),
     )
+    return heads.unionByName(rows.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line"))
+
+
+def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that a load of the folder would stop at: file, line number, reason and text.
+
+    Reasons are a quote that is not closed, a number of fields other than the header's, a
+    value that does not convert to its column's type, and a header without a listing column.
+    A record that contains a line break shows up as two such lines.
+    """
+    root, lines = qualified(spark, folder), read_lines(spark, folder)
+    splits = file_splits(lines)
+    return rejects(read_fields(lines, splits, root), splits, root)
 
 
 def export_layouts(
@@ -252,20 +264,15 @@ def export_layouts(
     so the text is scanned once.
     """
     root = qualified(spark, folder)
-    splits = split_table(read_lines(spark, folder))
-    rows = splits.groupBy("__path").agg(
+    rows = split_table(read_lines(spark, folder)).groupBy("__path").agg(
         (F.sum("__n") - F.lit(1)).cast("bigint").alias("data_rows"),
-        F.first(F.col("__header")).alias("__header"),
-    )
-    parsed = rows.select(
-        "__path", "data_rows", _record(F.col("__header"), MAX_FIELDS).alias("__hrec")
+        F.first("__header").alias("__header"),
     )
-    names = F.filter(_field_array("__hrec", MAX_FIELDS), lambda c: c.isNotNull())
     wanted = F.array(*[F.lit(c) for c in columns])
     head = F.slice(F.col("header_columns"), 1, len(columns))
-    return parsed.select(
+    return rows.select(
         relative_name(F.col("__path"), root).alias("file_name"),
-        names.alias("header_columns"),
+        F.transform(_fields(F.col("__header")), _unquoted).alias("header_columns"),
         "data_rows",
     ).select(
         "file_name",

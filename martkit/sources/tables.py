@@ -45,6 +45,18 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared working folder and read it back.
+
+    Later steps then neither repeat its work nor depend on the executors that did it, and
+    read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = storage.fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def versions(spark: SparkSession, table: str) -> list[str]:
     """Names of the complete versions of ``table``, oldest first."""
     return [n for n in storage.list_names(spark, table) if n.startswith(VERSION_PREFIX)]
@@ -106,12 +118,52 @@ def publish_table(
     return Published(table, target, rows, storage.data_bytes(spark, target))
 
 
+def _beside(path: str, kind: str) -> str:
+    """Hidden sibling folder of ``path``."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/.{name}.{kind}"
+
+
+def restore_folder(spark: SparkSession, path: str) -> None:
+    """Put the earlier content of ``path`` back if a swap stopped half-way.
+
+    :func:`parquet_sink` calls this first, so a rerun repairs what a crash left behind.
+    """
+    path = path.rstrip("/")
+    parent, _, name = path.rpartition("/")
+    if not storage.exists(spark, path):
+        kept = [n for n in storage.list_names(spark, parent) if n.startswith(f".{name}.replaced-")]
+        if kept:
+            storage.rename(spark, f"{parent}/{kept[-1]}", path)
+
+
 def parquet_sink(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` to ``path`` as a new table version and report rows and bytes written."""
-    pub = publish_table(df, path, compression)
-    return df.sparkSession.createDataFrame(
-        [(pub.rows, pub.bytes)], "rows_written bigint, bytes_written bigint"
-    )
+    """Write ``df`` to the folder ``path`` and report rows and bytes written.
+
+    The result is a plain Parquet folder. Rows go to a hidden folder beside it, which takes
+    the target's place once it is complete; a failed write leaves the target as it was. The
+    earlier content stays in a hidden folder, ``.<name>.replaced-<stamp>``, for its owner to
+    remove. Between the two renames of a swap the target is missing for a moment; tables that
+    are read all the time are better published with :func:`publish_table`.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    restore_folder(spark, path)
+    storage.mkdirs(spark, path.rpartition("/")[0])
+    staging, obs = _beside(path, f"new-{uuid.uuid4().hex}"), Observation(f"sink_{uuid.uuid4().hex[:8]}")
+    try:
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.option("compression", compression).parquet(staging)
+    except BaseException:
+        storage.delete_own(spark, staging)
+        raise
+    if storage.exists(spark, path):
+        replaced = _beside(path, f"replaced-{time.time_ns():020d}")
+        if not storage.rename(spark, path, replaced):
+            raise OSError(f"could not move {path} aside")
+    if not storage.rename(spark, staging, path):
+        restore_folder(spark, path)
+        raise OSError(f"could not put {staging} in place of {path}")
+    written = [(int(obs.get.get("rows", 0)), storage.data_bytes(spark, path))]
+    return spark.createDataFrame(written, "rows_written bigint, bytes_written bigint")
 
 
 BATCH_PREFIX = "batch-"
@@ -150,3 +202,13 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
 def written_batches(spark: SparkSession, table: str) -> list[str]:
     """Names of the published micro-batches of a stream-appended table."""
     return [n for n in storage.list_names(spark, table) if n.startswith(BATCH_PREFIX)]
+
+
+def last_emitted(spark: SparkSession, table: str, column: str, before: int):
+    """Largest ``column`` of the last micro-batch before ``before`` that has rows, else None."""
+    for name in reversed(written_batches(spark, table)):
+        if int(name.removeprefix(BATCH_PREFIX)) < before:
+            value = spark.read.parquet(f"{table.rstrip('/')}/{name}").agg(F.max(column)).first()[0]
+            if value is not None:
+                return value
+    return None

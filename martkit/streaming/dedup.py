@@ -1,41 +1,22 @@
 """Keep the first row of each key across the micro-batches of a stream.
 
-Rows arrive in order of ``order_col``: every batch holds larger values than all
-earlier ones, so a key's first row lies in the first batch that contains the key.
-Each micro-batch is handled as a batch job (``foreachBatch``): the batch's first row per
-key (the per-task top-1 is taken before the shuffle, so hot keys stay cheap), minus the
-keys already emitted. The emitted table is the state: its key column is semi-joined
-with the batch's keys, which Spark broadcasts when they are small, so only matching keys
-come back. The batch's new rows are published by one rename into a folder named after
-the batch id, which makes a replayed batch a no-op; with the file source's checkpoint,
-a stopped and restarted job neither repeats nor loses a row.
+Rows arrive in order of ``order_col``: every batch holds larger values than all earlier
+ones. A streaming aggregate keeps each key's first row as its state and hands on the keys
+that a batch touched. A touched key is new exactly when its first row comes after every row
+emitted before, so one number, the largest ``order_col`` of the last batch that emitted
+anything, tells new keys from known ones, and a batch costs the same however many came
+before it. The new rows are published by one rename into a folder named after the batch id,
+which makes a replayed batch a no-op; with the checkpoint, a stopped and restarted job
+neither repeats nor loses a row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.operators.cleaning import dedup_keep_first
-from martkit.sources.tables import publish_batch, read_batches, written_batches
-
-
-def new_first_rows(
-    batch: DataFrame, emitted: DataFrame | None, key: str, order_col: str
-) -> DataFrame:
-    """First row per key of ``batch`` whose key is not among ``emitted``'s keys.
-
-    Keys match exactly and NULL keys form one key (null-safe equality).
-    """
-    firsts = dedup_keep_first(batch, key, order_col)
-    if emitted is None:
-        return firsts
-    batch_keys = firsts.select(key).withColumnRenamed(key, "__k")
-    seen = emitted.select(key).join(
-        batch_keys, emitted[key].eqNullSafe(batch_keys["__k"]), "left_semi"
-    )
-    seen = seen.withColumnRenamed(key, "__seen")
-    return firsts.join(seen, firsts[key].eqNullSafe(seen["__seen"]), "left_anti")
+from martkit.sources.tables import last_emitted, publish_batch
 
 
 def start_listing_dedup(
@@ -55,10 +36,15 @@ def start_listing_dedup(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(inbox)
 
+    # NULL keys form one key.
+    firsts = stream.groupBy(key).agg(F.min_by(F.struct("*"), order_col).alias("row"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        emitted = read_batches(spark, output) if written_batches(spark, output) else None
-        publish_batch(new_first_rows(batch, emitted, key, order_col), output, batch_id)
+        rows = batch.select("row.*")
+        seen = last_emitted(spark, output, order_col, batch_id)
+        publish_batch(rows if seen is None else rows.where(F.col(order_col) > seen), output, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(handle)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

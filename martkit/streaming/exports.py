@@ -5,6 +5,9 @@ so every file is taken once, also across restarts. Each batch is parsed exactly
 batch read (header binding by name, line numbers, missing-value tokens) and appended
 as one folder through a single rename, so a file's rows become visible together and a
 replayed batch is not written twice.
+
+A file with a malformed line or without a listing column is set aside: none of its rows is
+loaded, its faults go to a table beside the output, and the stream goes on.
 """
 
 from __future__ import annotations
@@ -13,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.sources.csv_exports import parse_lines
+from martkit.sources.csv_exports import file_splits, read_fields, rejects
 from martkit.sources.storage import qualified
-from martkit.sources.tables import publish_batch
+from martkit.sources.tables import publish_batch, work_table
 
 
 def export_lines_stream(
@@ -50,15 +53,22 @@ def start_export_load(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    check: bool = True,
 ) -> StreamingQuery:
-    """Start the load of ``inbox`` into ``table``; returns the running query."""
+    """Start the load of ``inbox`` into ``table``; returns the running query.
+
+    Faults of files that were set aside are appended to ``<table>-rejects``.
+    """
     root = qualified(spark, inbox)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("__seq", F.monotonically_increasing_id())
-        rows = parse_lines(lines, root, check=check)
-        publish_batch(rows, table, batch_id)
+        splits = file_splits(lines)
+        rows = work_table(read_fields(lines, splits, root), "arrived-exports")
+        faults = work_table(rejects(rows, splits, root), "rejected-exports")
+        if not faults.isEmpty():
+            publish_batch(faults, f"{table.rstrip('/')}-rejects", batch_id)
+            rows = rows.join(faults.select("file_name").distinct(), "file_name", "left_anti")
+        publish_batch(rows.drop("line", "reason"), table, batch_id)
 
     writer = (
         export_lines_stream(spark, inbox, files_per_batch)
