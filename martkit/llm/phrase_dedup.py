@@ -13,7 +13,7 @@ pair in about four thousand such corpora is confused.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -22,8 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import BATCH_BYTES, text_slices
-from martkit.llm.scratch import materialise
+from martkit.llm.shards import map_shards, pack_shards
 from martkit.llm.words import hash_windows, hash_words
 
 WINDOW = 20
@@ -37,50 +36,6 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array([values.view(np.int64)], pa.list_(pa.int64()))
 
 
-def pack_shards(docs: DataFrame) -> DataFrame:
-    """Rows of ``doc_id`` and ``text`` as shards: number, compressed rows and number of bytes.
-
-    The rows of a shard are in order of ``doc_id``, null first.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for part in text_slices(batch):
-                more = pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
-                if held and size + more > BATCH_BYTES:
-                    yield shard(held, size)
-                    held, size = [], 0
-                held.append(part)
-                size += more
-        if held:
-            yield shard(held, size)
-
-    def shard(parts: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(parts).sort_by("doc_id")
-        rows = rows.take(pc.sort_indices(rows, [("doc_id", "ascending")], null_placement="at_start"))
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_table(rows)
-        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()]), pa.array([size])], ["rows", "bytes"])
-
-    packed = docs.select("doc_id", "text").mapInArrow(run, "rows binary, bytes long")
-    return packed.withColumn("shard", F.monotonically_increasing_id())
-
-
-def _map_shards(shards: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """Apply ``function`` to each shard: its row and its documents."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1)
-                docs = pa.ipc.open_stream(row.column("rows")[0].as_buffer()).read_all().combine_chunks()
-                yield from function(row, docs)
-
-    return shards.mapInArrow(run, schema)
-
-
 def named_phrases(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and place of the phrases that windows name; a phrase named twice comes once."""
     phrases = np.full(len(words), np.iinfo(np.uint64).max)
@@ -194,7 +149,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_removed``. Null and blank texts give an empty text and texts of fewer than 20 words lose
     nothing; an empty table gives an empty result, and other columns are ignored.
     """
-    shards = materialise(pack_shards(docs), "passage-shards")
+    shards = pack_shards(docs.select("doc_id", "text"), "passage-shards")
     total = shards.agg(F.sum("bytes")).first()[0] or 0
     groups = max(8, int(total / 6 / 7) // GROUP_HASHES)
 
@@ -203,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         phrases = np.unique(named_phrases(words, bounds)[0])
         yield from _split(row, phrases, np.zeros(len(phrases), np.int64), groups)
 
-    recurring = _compare(_map_shards(shards, name, SENT), first_stays=False)
+    recurring = _compare(map_shards(shards, name, SENT), first_stays=False)
 
     def locate(row: pa.RecordBatch, docs: pa.Table) -> Iterator[pa.RecordBatch]:
         words, bounds = hash_words(docs.column("text").combine_chunks())
@@ -222,7 +177,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         owner = np.searchsorted(bounds, starts[around][first], side="right") - 1
         yield from _split(row, distinct, _doc_numbers(docs)[owner], groups)
 
-    located = _map_shards(shards.join(recurring, "shard"), locate, SENT)
+    located = map_shards(shards.join(recurring, "shard"), locate, SENT)
     earlier = _compare(located, first_stays=True)
 
     def remove(row: pa.RecordBatch, docs: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -248,6 +203,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             ["doc_id", "text", "n_words", "n_removed"],
         )
 
-    return _map_shards(
+    return map_shards(
         shards.join(earlier, "shard", "left"), remove, "doc_id long, text string, n_words long, n_removed long"
     )
