@@ -44,6 +44,7 @@ def _norm(v):
 
 
 def _same(a, b, rel: float, tol: float) -> bool:
+    """Equal values; only fractions may differ, and by no more than their summation order."""
     na = a is None or (isinstance(a, float) and math.isnan(a))
     nb = b is None or (isinstance(b, float) and math.isnan(b))
     if na or nb:
@@ -51,28 +52,14 @@ def _same(a, b, rel: float, tol: float) -> bool:
     if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(_same(x, y, rel, tol) for x, y in zip(a, b))
     if isinstance(a, bool) or isinstance(b, bool):
-        return bool(a) == bool(b)
-    if isinstance(a, (int, float)) or isinstance(b, (int, float)) or hasattr(a, "__float__"):
-        try:
-            fa, fb = float(a), float(b)
-        except (TypeError, ValueError):
-            return a == b
-        return math.isclose(fa, fb, rel_tol=rel, abs_tol=tol)
+        return a is b
+    if isinstance(a, int) and isinstance(b, int) or isinstance(a, str) or isinstance(b, str):
+        return a == b
+    if hasattr(a, "__float__") and hasattr(b, "__float__"):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=tol)
     return a == b
 
 
-def _tie_flip(a, b) -> bool:
-    """True when two rounded values differ by exactly one unit of some place (1 to 1e-4).
-
-    Means that sit on a rounding tie may round either way, depending on summation order.
-    """
-    try:
-        d = abs(float(a) - float(b))
-    except (TypeError, ValueError):
-        return False
-    return any(math.isclose(d, 10.0**-k, rel_tol=1e-6) for k in range(5))
-
-
 def assert_rows_match(
     got_names,
     got_rows,
@@ -81,7 +68,6 @@ def assert_rows_match(
     rel: float = 1e-9,
     tol: float = 1e-9,
     ordered=False,
-    max_tie_flips: int = 2,
 ):
     assert list(got_names) == list(exp_names), (got_names, exp_names)
     assert len(got_rows) == len(exp_rows), (len(got_rows), len(exp_rows))
@@ -90,15 +76,12 @@ def assert_rows_match(
     if not ordered:
         g = sorted(g, key=lambda r: tuple(_norm(v) for v in r))
         e = sorted(e, key=lambda r: tuple(_norm(v) for v in r))
-    bad, flips = [], 0
-    for i, (a, b) in enumerate(zip(g, e)):
-        off = [(x, y) for x, y in zip(a, b) if not _same(x, y, rel, tol)]
-        if off and all(_tie_flip(x, y) for x, y in off):
-            flips += len(off)
-        elif off:
-            bad.append((i, a, b))
+    bad = [
+        (i, a, b)
+        for i, (a, b) in enumerate(zip(g, e))
+        if not all(_same(x, y, rel, tol) for x, y in zip(a, b))
+    ]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
-    assert flips <= max_tie_flips, f"{flips} values differ by one rounding unit"
 
 
 def spark_rows(df):
