@@ -14,6 +14,8 @@ in a task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.batches import map_texts, text_slices
 from martkit.llm.components import connected_components
+from martkit.llm.pools import find_pools, place_pools
 from martkit.llm.scratch import materialise
 from martkit.llm.words import SPACED, hash_windows, hash_words, mix
 
@@ -31,6 +34,7 @@ FANOUT = 16
 #: 0.75^5 = 0.24, and all 80 bands differ with probability (1 - 0.24)^80 = 4e-10.
 BANDS, ROWS = 80, 5
 CHUNK_SHINGLES = 1_000_000
+FILTER_BITS = 1 << 24
 
 _random = np.random.default_rng(75)
 _FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -155,7 +159,7 @@ def link_texts(hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
 
 def _links(table: pa.Table) -> pa.Table:
     """Links among the texts of one task."""
-    table = table.sort_by([("pool", "ascending"), ("n_shingles", "ascending")]).combine_chunks()
+    table = table.sort_by([("pool", "ascending"), ("weight", "ascending")]).combine_chunks()
     sets, bounds = [], [np.zeros(1, np.int64)]
     for batch in table.to_batches():
         for part in text_slices(batch):
@@ -168,13 +172,28 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(ids[ends[:, 0]], pa.int64()), "b": pa.array(ids[ends[:, 1]], pa.int64())})
 
 
-def _pools(texts: DataFrame) -> DataFrame:
-    """Texts that share a band with others (``doc_id``), and the ``pool`` they are connected in."""
-    banded = texts.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = shared.where("first != last").select(F.col("band").alias("shared"), "first")
-    meetings = banded.join(shared, F.col("band") == F.col("shared")).where("doc_id != first")
-    return connected_components(meetings.select("doc_id", "first")).toDF("doc_id", "pool")
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is among ``ids``, and a few others.
+
+    Ids set bits of a table of ``FILTER_BITS`` bits, a fixed 2 MB, so that a join with ``ids`` moves
+    few other texts.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.collect():  # at most FILTER_BITS / 32768 rows
+        table[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy() - 1
+            found = (shared.value[at >> 3] >> (at & 7)) & 1
+            yield batch.filter(pa.array(found.astype(bool))).select(["doc_id", "text"])
+
+    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id long, text string")
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -199,19 +218,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     )
     texts = sketches.join(contents, (F.col("doc_id") == F.col("text_id")) & (sketches["content"] == contents["content"]))
     texts = texts.select("doc_id", "n_shingles", "bands")
-    pools = _pools(texts).join(texts.select("doc_id", "n_shingles"), "doc_id")
-    pools = materialise(pools, "shingle-pools")
-    sizes = pools.groupBy("pool").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).alias("chunks"))
-    tasks = max(1, (pools.agg(F.sum("n_shingles")).first()[0] or 0) // CHUNK_SHINGLES)
-    chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
-    others = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda i: F.struct(F.least(i, chunk), F.greatest(i, chunk))
-    )
-    # Small pools share tasks; a pool of several chunks has one task for every two of them.
-    alone = F.array(F.pmod(F.xxhash64("pool"), F.lit(tasks)))
-    places = F.when(F.col("chunks") == 1, alone).otherwise(F.transform(others, lambda pair: F.xxhash64("pool", pair)))
-    placed = pools.join(sizes, "pool").select("doc_id", "pool", "n_shingles", F.explode(places).alias("task"))
-    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, "doc_id")
+    pools = find_pools(texts.select(F.col("doc_id").alias("item"), F.explode("bands").alias("key")))
+    weights = texts.select(F.col("doc_id").alias("item"), F.col("n_shingles").alias("weight"))
+    pools = materialise(pools.join(weights, "item"), "shingle-pools").withColumnRenamed("item", "doc_id")
+    placed = place_pools(pools.withColumnRenamed("doc_id", "item"), CHUNK_SHINGLES).withColumnRenamed("item", "doc_id")
+    held = _likely(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), pools).join(placed, "doc_id")
     links = held.groupBy("task").applyInArrow(_links, "a long, b long")
     components = materialise(connected_components(links), "shingle-components")
     return (
