@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martkit.config import MEASURE_COLUMNS, CatalogConfig
 from martkit.functions.scalar import map_values, round_half_even
 from martkit.operators.aggregates import keyed, position_by, top_k
+from martkit.operators.quantiles import column_quantiles
 
 
 def overview(clean: DataFrame, config: CatalogConfig = CatalogConfig()) -> DataFrame:
@@ -146,12 +147,15 @@ def describe_numeric(
 ) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of each column.
 
-    A single aggregate computes all statistics of all columns; the one-row result is
-    reshaped into one row per column. Every value is a double rounded half to even.
+    A single aggregate computes all statistics but exact quartiles, which come from value
+    ranges (see :func:`column_quantiles`); the one-row result is reshaped into one row per
+    column. Every value is a double rounded half to even.
     """
+    quartiles = [0.25, 0.5, 0.75]
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
+        approximate = [] if exact else [F.percentile_approx(x, quartiles, accuracy).alias("q")]
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -159,12 +163,14 @@ def describe_numeric(
                 F.avg(x).alias("mean"),
                 F.stddev_samp(x).alias("std"),
                 F.min(x).alias("min"),
-                _quartiles(x, exact, accuracy).alias("q"),
                 F.max(x).alias("max"),
+                *approximate,
             ).alias(c)
         )
     wide = clean.agg(*aggs)
     long = wide.select(F.inline(F.array(*[F.col(c) for c in columns])))
+    if exact:
+        long = long.join(column_quantiles(clean, columns, quartiles), "column_name", "left")
 
     def r(e: Column) -> Column:
         return round_half_even(e, digits)

@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.sources.tables import work_table
+
+#: Value ranges that the distinct values of a column are cut into.
+VALUE_RANGES = 200
+
 
 def histogram(df: DataFrame, parts: Sequence[tuple[str, Column | None, Column]]) -> DataFrame:
     """Counts of ``(kind, key, value)`` for each ``(kind, key, value)`` part of every row.
@@ -43,3 +48,44 @@ def weighted_quantiles(value: Column, n: Column, probs: float | Sequence[float])
     """Exact, linearly interpolated quantiles of values repeated ``n`` times."""
     p = probs if isinstance(probs, float) else [float(x) for x in probs]
     return F.percentile(value, p, n)
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of whole columns: ``column_name`` and array ``q``.
+
+    For columns with very many distinct values. Counted values are cut into ranges, and running
+    counts over the ranges tell which of them hold the wanted positions; only those are sorted,
+    each on its own. No task holds all values of a column. A column without values has no row.
+    """
+    parts = [(c, None, F.col(c)) for c in columns]
+    counted = work_table(histogram(df, parts).where("value IS NOT NULL").drop("key"), "value-counts")
+    cuts = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    marks = counted.groupBy("kind").agg(
+        F.percentile_approx("value", cuts, 10 * VALUE_RANGES).alias("marks"), F.sum("n").alias("total")
+    )
+    ranged = counted.join(marks.select("kind", "marks"), "kind").select(
+        "kind", "value", "n", F.size(F.filter("marks", lambda m: m <= F.col("value"))).alias("range")
+    )
+    in_order = Window.partitionBy("kind").orderBy("range")
+    until = ranged.groupBy("kind", "range").agg(F.sum("n").alias("held")).withColumn(
+        "until", F.sum("held").over(in_order)
+    )
+    wanted = marks.select(
+        F.col("kind").alias("of"), F.posexplode(F.transform(F.array(*map(F.lit, probs)), lambda p: p * (F.col("total") - 1)))
+    ).select("of", F.col("pos").alias("number"), F.col("col").alias("place"), F.explode(F.array(F.floor("col"), F.ceil("col"))).alias("at"))
+    inside = lambda end, count: (F.col("at") < F.col(end)) & (F.col("at") >= F.col(end) - F.col(count))
+    found = wanted.join(until, (F.col("of") == F.col("kind")) & inside("until", "held")).select(
+        "of", "number", "place", "at", F.col("range").alias("within"), (F.col("until") - F.col("held")).alias("before")
+    )
+    chosen = found.select(F.col("of").alias("kind"), F.col("within").alias("range"), "before").distinct()
+    by_value = Window.partitionBy("kind", "range").orderBy("value")
+    sorted_values = ranged.join(chosen, ["kind", "range"]).withColumn("end", F.col("before") + F.sum("n").over(by_value))
+    picked = found.drop("before").join(
+        sorted_values, (F.col("of") == F.col("kind")) & (F.col("within") == F.col("range")) & inside("end", "n")
+    )
+    low, high = F.min("value"), F.max("value")
+    place = F.first("place")
+    between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
+    quantile = picked.groupBy("of", "number").agg(F.when(low == high, low).otherwise(between).alias("value"))
+    ordered = F.sort_array(F.collect_list(F.struct("number", "value")))
+    return quantile.groupBy(F.col("of").alias("column_name")).agg(ordered["value"].alias("q"))
