@@ -23,7 +23,7 @@ MIN_WORDS = 20
 MAX_REPEATED = 0.30
 
 #: Measure, and how much spread (interquartile range) a clean group shows at the least.
-UPPER_LIMITS = {"symbol_rate": 0.01, "line_repeats": 0.05, "word_repeats": 0.05, "word_length": 0.5}
+UPPER_LIMITS = {"symbol_rate": 0.01, "line_repeats": 0.08, "word_repeats": 0.05, "word_length": 0.5}
 LOWER_LIMITS = {"word_length": 0.5}
 
 
@@ -99,7 +99,7 @@ def _rates(measured: DataFrame) -> DataFrame:
     )
 
 
-def limits(rates: DataFrame, spread: float = 3.0, min_docs: int = 100) -> DataFrame:
+def limits(rates: DataFrame, spread: float = 5.0, min_docs: int = 100) -> DataFrame:
     """Lower and upper limits of each measure per ``lang`` and ``source``.
 
     A group of fewer than ``min_docs`` documents uses the merged sketch of its language.
@@ -122,7 +122,7 @@ def limits(rates: DataFrame, spread: float = 3.0, min_docs: int = 100) -> DataFr
     return both.select(*out)
 
 
-def quality_rules(docs: DataFrame, spread: float = 3.0, min_docs: int = 100) -> DataFrame:
+def quality_rules(docs: DataFrame, spread: float = 5.0, min_docs: int = 100) -> DataFrame:
     """Measure each document and say whether it stays.
 
     A document fails at once with fewer than 20 words or with over 30% of its words in
