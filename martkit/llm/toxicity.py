@@ -58,7 +58,7 @@ def word_models(texts: DataFrame, max_words: int = MAX_WORDS) -> tuple[np.ndarra
     """
     pairs = map_texts(texts.select("text", "label"), _contexts, "word long, context int, label int")
     counts = materialise(
-        pairs.repartition("word").distinct().groupBy("word").agg(
+        pairs.distinct().groupBy("word").agg(
             F.sum("label").cast("double").alias("toxic"),
             F.sum(1 - F.col("label")).cast("double").alias("ordinary"),
         ),
