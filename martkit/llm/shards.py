@@ -6,6 +6,7 @@ keep shards instead of single rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.batches import BATCH_BYTES, text_slices
-from martkit.llm.scratch import materialise
+from martkit.llm.scratch import ensure_root
+from martkit.sources.storage import fresh_dir
 
 
 def _shard(parts: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
@@ -29,7 +31,8 @@ def _shard(parts: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
 def pack_shards(docs: DataFrame, name: str) -> DataFrame:
     """Write ``docs`` as shards: ``shard`` (its number), ``rows`` and ``bytes`` of text.
 
-    The rows of a shard are in order of ``doc_id``, null first.
+    The rows of a shard are in order of ``doc_id``, null first. The table is bucketed by shard, so
+    joins with facts about shards move the facts only.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +49,18 @@ def pack_shards(docs: DataFrame, name: str) -> DataFrame:
             yield _shard(held, size)
 
     packed = docs.mapInArrow(run, "rows binary, bytes long")
-    return materialise(packed.withColumn("shard", F.monotonically_increasing_id()), name)
+    packed = packed.withColumn("shard", F.monotonically_increasing_id())
+    spark = docs.sparkSession
+    ensure_root(spark)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}".replace("-", "_")
+    (
+        packed.repartition(buckets, "shard")
+        .write.bucketBy(buckets, "shard").option("path", fresh_dir(spark, name)).saveAsTable(table)
+    )
+    shards = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the catalog's entry; the files stay
+    return shards
 
 
 def map_shards(
