@@ -27,7 +27,9 @@ from martkit.llm.words import LETTERS, hash_words, mix
 
 DISCOUNT = 2.0
 MARGIN = 1.0
-MAX_LABELS = 1_000_000
+#: Texts from which the probabilities are set.
+MAX_CHECKS = 1_000_000
+#: Words whose ratios every task holds; those of rarer words are joined to the texts' words.
 MAX_WORDS = 1_000_000
 
 
@@ -49,12 +51,11 @@ def _contexts(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def word_models(texts: DataFrame, max_words: int = MAX_WORDS) -> tuple[np.ndarray, np.ndarray, float]:
+def word_models(texts: DataFrame) -> tuple[DataFrame, float] | None:
     """Log-likelihood ratio (toxic over ordinary) of each word that the classes tell apart.
 
-    ``texts`` holds ``text`` and ``label``. Returns sorted word hashes, their ratios, and the
-    ratio of every other word. At most ``max_words`` words, the most frequent, get a ratio of
-    their own; this bounds what is collected and broadcast.
+    ``texts`` holds ``text`` and ``label``. Returns a table of ``word`` (its hash), ``ratio`` and ``n``,
+    how often it counts, and the ratio of every other word; nothing if a class has no words.
     """
     pairs = map_texts(texts.select("text", "label"), _contexts, "word long, context int, label int")
     counts = materialise(
@@ -67,62 +68,110 @@ def word_models(texts: DataFrame, max_words: int = MAX_WORDS) -> tuple[np.ndarra
     freed = lambda c: F.sum(F.least(F.col(c), F.lit(DISCOUNT)))
     totals = counts.agg(F.sum("toxic"), F.sum("ordinary"), freed("toxic"), freed("ordinary")).first()
     if not totals[0] or not totals[1]:
-        return np.empty(0, np.uint64), np.empty(0), 0.0
+        return None
     n_toxic, n_ordinary, free_toxic, free_ordinary = totals
-    telling = counts.where(F.greatest("toxic", "ordinary") > DISCOUNT)
-    table = telling.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(max_words).toPandas()
-    toxic, ordinary = table["toxic"].to_numpy(), table["ordinary"].to_numpy()
-    shared = (toxic + ordinary) / (n_toxic + n_ordinary)
-    chance = lambda n, freed, total: (np.maximum(n - DISCOUNT, 0) + freed * shared) / total
-    ratios = np.log(chance(toxic, free_toxic, n_toxic) / chance(ordinary, free_ordinary, n_ordinary))
+    n = F.col("toxic") + F.col("ordinary")
+    shared = n / (n_toxic + n_ordinary)
+    chance = lambda c, freed, total: (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + shared * freed) / total
+    ratio = F.log(chance("toxic", free_toxic, n_toxic) / chance("ordinary", free_ordinary, n_ordinary))
+    telling = counts.where(F.greatest("toxic", "ordinary") > DISCOUNT).select("word", ratio.alias("ratio"), n.alias("n"))
+    return telling, float(np.log(free_toxic / n_toxic * n_ordinary / free_ordinary))
+
+
+def _split_models(telling: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame | None]:
+    """Sorted hashes and ratios of the ``most`` most frequent words, and the table of all others."""
+    table = telling.orderBy(F.desc("n"), "word").limit(most).toPandas()
+    rarer = None
+    if len(table) == most:
+        n, word = float(table["n"].iloc[-1]), int(table["word"].iloc[-1])
+        rarer = telling.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word)))
+        rarer = None if rarer.isEmpty() else rarer
     words = table["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    return words[order], ratios[order], float(np.log(free_toxic / n_toxic * n_ordinary / free_ordinary))
+    return words[order], table["ratio"].to_numpy(float)[order], rarer
 
 
 class Comparison:
-    """Compares the likelihoods of texts under both models."""
+    """Compares the likelihoods of texts under both models.
 
-    def __init__(self, models: Broadcast):
-        self.models = models
+    ``models`` holds sorted words, their ratios, and the ratio of all other words. With ``list_others``
+    each text's other words are returned too, as ``others``.
+    """
+
+    def __init__(self, models: Broadcast, list_others: bool):
+        self.models, self.list_others = models, list_others
 
     def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         known, ratios, other = self.models.value
         words, bounds = _lowered_words(batch)
-        ratio = np.full(len(words), other)
+        ratio, found = np.full(len(words), other), np.zeros(len(words), bool)
         if len(known):
             at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-            ratio = np.where(known[at] == words, ratios[at], other)
+            found = known[at] == words
+            ratio = np.where(found, ratios[at], other)
         count = np.maximum(np.diff(bounds), 1)
         mean = lambda values: np.diff(np.r_[0, np.cumsum(values)][bounds]) / count
+        others = pa.nulls(len(count), pa.list_(pa.int64()))
+        if self.list_others:
+            ends = np.r_[0, np.cumsum(~found)][bounds].astype(np.int32)
+            others = pa.ListArray.from_arrays(pa.array(ends), pa.array(words[~found].view(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(mean(ratio)), pa.array(mean(np.maximum(ratio - MARGIN, 0)))],
-            ["doc_id", "ratio", "lead"],
+            [
+                batch.column("doc_id"), pa.array(mean(ratio)), pa.array(mean(np.maximum(ratio - MARGIN, 0))),
+                pa.array(count.astype(np.int64)), others,
+            ],
+            ["doc_id", "ratio", "lead", "n_words", "others"],
         )
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+def _add_rarer(measured: DataFrame, rarer: DataFrame, other: float) -> DataFrame:
+    """Correct both measures by the words that were taken for unknown but have a ratio in ``rarer``."""
+    words = measured.select("row", "n_words", F.explode("others").alias("word")).groupBy("row", "n_words", "word").count()
+    share = F.col("count") / F.col("n_words")
+    lead = F.greatest(F.col("ratio") - MARGIN, F.lit(0.0)) - max(other - MARGIN, 0.0)
+    more = words.join(rarer, "word").groupBy("row").agg(
+        F.sum(share * (F.col("ratio") - other)).alias("more_ratio"), F.sum(share * lead).alias("more_lead")
+    )
+    added = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))
+    return measured.drop("others").join(more, "row", "left").select(
+        "doc_id", added("ratio").alias("ratio"), F.greatest(added("lead"), F.lit(0.0)).alias("lead")
+    )
+
+
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, max_checks: int = MAX_CHECKS, max_words: int = MAX_WORDS
+) -> DataFrame:
     """Probability that each text is toxic.
 
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` holds ``doc_id`` and ``label`` (1: toxic)
-    of the rows to learn from, of which about ``max_labels`` are used at most. Returns
+    of the rows to learn from. The word models count all of them but a fifth, of which about
+    ``max_checks`` at most set the probabilities. Tasks hold the ratios of ``max_words`` words; this
+    bounds memory and does not change the scores. Returns
     ``doc_id``, ``score``, and the two measures per word, ``ratio`` and ``lead``. Null, empty and
     wordless texts get the score of a text without evidence; repeated rows are scored alike; an
     empty table gives an empty result. Without labels of both kinds every score is 0.
     """
-    chosen = materialise(bounded_labels(labels, max_labels), "toxicity-labels")
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).select("doc_id", "label")
+    known = materialise(known, "toxicity-labels")
     # One labelled text in five is kept from the word models, to set the probabilities.
     checks = F.pmod(F.xxhash64(F.lit("check"), "doc_id"), F.lit(5)) == 0
-    learning = F.broadcast(chosen.where(~checks))
-    models = word_models(docs.select("doc_id", "text").join(learning, "doc_id"))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    models = word_models(docs.select("doc_id", "text").join(known.where(~checks), "doc_id"))
+    telling, other = models or (None, 0.0)
+    words, ratios, rarer = _split_models(telling, max_words) if models else (np.empty(0, np.uint64), np.empty(0), None)
+    shared = docs.sparkSession.sparkContext.broadcast((words, ratios, other))
     kind = dict(docs.dtypes)["doc_id"]
-    measured = materialise(
-        map_texts(docs.select("doc_id", "text"), Comparison(shared), f"doc_id {kind}, ratio double, lead double"),
-        "toxicity-measures",
+    measured = map_texts(
+        docs.select("doc_id", "text"), Comparison(shared, rarer is not None),
+        f"doc_id {kind}, ratio double, lead double, n_words long, others array<long>",
     )
-    sample = measured.join(F.broadcast(chosen.where(checks)), "doc_id").select("ratio", "lead", "label").toPandas()
-    if not len(models[0]) or sample["label"].nunique() < 2:
+    if rarer is None:
+        measured = materialise(measured.select("doc_id", "ratio", "lead"), "toxicity-measures")
+    else:
+        measured = materialise(measured.withColumn("row", F.monotonically_increasing_id()), "toxicity-words-left")
+        measured = materialise(_add_rarer(measured, rarer, other), "toxicity-measures")
+    sample = measured.join(F.broadcast(bounded_labels(known.where(checks), max_checks)), "doc_id")
+    sample = sample.select("ratio", "lead", "label").toPandas()
+    if not len(words) or sample["label"].nunique() < 2:
         return measured.select("doc_id", F.lit(0.0).alias("score"), "ratio", "lead")
     inputs = np.stack([np.sqrt(sample["lead"]) * 10, sample["ratio"], np.ones(len(sample))], axis=1)
     lead, ratio, base = fit_logistic(inputs, sample["label"].to_numpy(float), penalty=0.01).tolist()
