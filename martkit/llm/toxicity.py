@@ -117,10 +117,10 @@ class Comparison:
             others = pa.ListArray.from_arrays(pa.array(ends), pa.array(words[~found].view(np.int64)))
         return pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"), pa.array(mean(ratio)), pa.array(mean(np.maximum(ratio - MARGIN, 0))),
+                batch.column("doc_id"), batch.column("content"), pa.array(mean(ratio)), pa.array(mean(np.maximum(ratio - MARGIN, 0))),
                 pa.array(count.astype(np.int64)), others,
             ],
-            ["doc_id", "ratio", "lead", "n_words", "others"],
+            ["doc_id", "content", "ratio", "lead", "n_words", "others"],
         )
 
 
@@ -134,7 +134,7 @@ def _add_rarer(measured: DataFrame, rarer: DataFrame, other: float) -> DataFrame
     )
     added = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))
     return measured.drop("others").join(more, "row", "left").select(
-        "doc_id", added("ratio").alias("ratio"), F.greatest(added("lead"), F.lit(0.0)).alias("lead")
+        "doc_id", "content", added("ratio").alias("ratio"), F.greatest(added("lead"), F.lit(0.0)).alias("lead")
     )
 
 
@@ -147,7 +147,7 @@ def toxicity_scores(
     of the rows to learn from. The word models count all of them but a fifth, of which about
     ``max_checks`` at most set the probabilities. Tasks hold the ratios of ``max_words`` words; this
     bounds memory and does not change the scores. Returns
-    ``doc_id``, ``score``, and the two measures per word, ``ratio`` and ``lead``. Null, empty and
+    ``doc_id``, ``content`` (``xxhash64`` of the text), ``score``, and the two measures per word, ``ratio`` and ``lead``. Null, empty and
     wordless texts get the score of a text without evidence; repeated rows are scored alike; an
     empty table gives an empty result. Without labels of both kinds every score is 0.
     """
@@ -161,19 +161,19 @@ def toxicity_scores(
     shared = docs.sparkSession.sparkContext.broadcast((words, ratios, other))
     kind = dict(docs.dtypes)["doc_id"]
     measured = map_texts(
-        docs.select("doc_id", "text"), Comparison(shared, rarer is not None),
-        f"doc_id {kind}, ratio double, lead double, n_words long, others array<long>",
+        docs.select("doc_id", "text", F.xxhash64("text").alias("content")), Comparison(shared, rarer is not None),
+        f"doc_id {kind}, content long, ratio double, lead double, n_words long, others array<long>",
     )
     if rarer is None:
-        measured = materialise(measured.select("doc_id", "ratio", "lead"), "toxicity-measures")
+        measured = materialise(measured.select("doc_id", "content", "ratio", "lead"), "toxicity-measures")
     else:
         measured = materialise(measured.withColumn("row", F.monotonically_increasing_id()), "toxicity-words-left")
         measured = materialise(_add_rarer(measured, rarer, other), "toxicity-measures")
     sample = measured.join(F.broadcast(bounded_labels(known.where(checks), max_checks)), "doc_id")
     sample = sample.select("ratio", "lead", "label").toPandas()
     if not len(words) or sample["label"].nunique() < 2:
-        return measured.select("doc_id", F.lit(0.0).alias("score"), "ratio", "lead")
+        return measured.select("doc_id", "content", F.lit(0.0).alias("score"), "ratio", "lead")
     inputs = np.stack([np.sqrt(sample["lead"]) * 10, sample["ratio"], np.ones(len(sample))], axis=1)
     lead, ratio, base = fit_logistic(inputs, sample["label"].to_numpy(float), penalty=0.01).tolist()
     logit = F.sqrt("lead") * (10 * lead) + F.col("ratio") * ratio + base
-    return measured.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"), "ratio", "lead")
+    return measured.select("doc_id", "content", (1 / (1 + F.exp(-logit))).alias("score"), "ratio", "lead")
