@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from martkit.llm import bpe, mixing
 from martkit.llm import quality_rules as rules
+from martkit.llm.filter_audit import audit_text_filters
 from martkit.llm.line_dedup import remove_repeated_lines
 from martkit.llm.neighbours import nearest_neighbours
 from martkit.llm.phrase_dedup import remove_repeated_passages
 from martkit.llm.quality_ranking import quality_scores
+from martkit.llm.sharding import shard_plan
 from martkit.llm.shingle_join import similar_texts
 from martkit.llm.toxicity import toxicity_scores
 
@@ -99,3 +101,14 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the lines that repeat no earlier line, and how many were removed."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "lines_removed", "text")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of each document among 24 equal shards, and its shard if there were one more."""
+    plan = shard_plan(_table(spark, folder, "documents"), weights=[1.0] * 24)
+    return plan.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def compare_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, step by step, in every order."""
+    return audit_text_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
