@@ -20,8 +20,9 @@ LISTING_COLUMNS: tuple[str, ...] = (
     "website",
 )
 
-# Declared Spark type of each listing column.
+# Declared Spark type of each listing column, and of the delivery number that some sources add.
 LISTING_TYPES: dict[str, T.DataType] = {
+    "row_id": T.LongType(),
     "tool_name": T.StringType(),
     "category": T.StringType(),
     "vertical": T.StringType(),

@@ -55,6 +55,15 @@ def stddev_of(c: str, digits: int | None = 3) -> Column:
     return s if digits is None else round_half_even(s, digits)
 
 
+def varies(c: str, other: str) -> Column:
+    """Whether ``c`` has two different values among rows where ``other`` is present as well.
+
+    Sums of squares do not tell: merging partial averages leaves rounding errors above 0.
+    """
+    both = F.when(F.col(other).isNotNull(), F.col(c))
+    return F.min(both) < F.max(both)
+
+
 def pearson(x: str, y: str, min_rows: int = 3, digits: int | None = 3) -> Column:
     """Pearson correlation over rows where both values are present.
 
@@ -66,7 +75,7 @@ def pearson(x: str, y: str, min_rows: int = 3, digits: int | None = 3) -> Column
     syy = F.regr_syy(F.col(y), F.col(x))
     sxy = F.regr_sxy(F.col(y), F.col(x))
     r = F.when(
-        (n >= F.lit(min_rows)) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)
+        (n >= F.lit(min_rows)) & varies(x, y) & varies(y, x), sxy / F.sqrt(sxx * syy)
     )
     return r if digits is None else round_half_even(r, digits)
 

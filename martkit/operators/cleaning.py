@@ -217,18 +217,15 @@ def duplicate_keys(
     )
 
 
-def catalog_statistics(kept: DataFrame, config: CatalogConfig = CatalogConfig()):
-    """Group medians, overall medians and tier edges of deduplicated listings, from one pass.
+def catalog_counts(kept: DataFrame, config: CatalogConfig = CatalogConfig()) -> DataFrame:
+    """How often each value that cleaning takes statistics of occurs among deduplicated listings.
 
-    Returns ``(group_medians, overall, rating_edges, feature_edges)``: a small DataFrame
-    of category medians of the highest price and three scalar subqueries. Edges are
-    quantiles of the filled values: a missing rating counts as the overall median rating
-    and a missing feature count as 0, as cleaning fills them.
+    Counts of disjoint sets of products can be added up.
     """
-    from martkit.operators.quantiles import histogram, weighted_quantiles
+    from martkit.operators.quantiles import histogram
 
     c = config
-    hist = histogram(
+    return histogram(
         kept,
         [
             ("highest", F.col(c.category), F.col(c.highest_price)),
@@ -236,6 +233,20 @@ def catalog_statistics(kept: DataFrame, config: CatalogConfig = CatalogConfig())
             ("features", None, F.col(c.features)),
         ],
     )
+
+
+def catalog_statistics(kept: DataFrame, config: CatalogConfig = CatalogConfig(), counts: DataFrame | None = None):
+    """Group medians, overall medians and tier edges of deduplicated listings, from one pass.
+
+    Returns ``(group_medians, overall, rating_edges, feature_edges)``: a small DataFrame
+    of category medians of the highest price and three scalar subqueries. Edges are
+    quantiles of the filled values: a missing rating counts as the overall median rating
+    and a missing feature count as 0, as cleaning fills them. ``counts`` may hold the rows' :func:`catalog_counts`.
+    """
+    from martkit.operators.quantiles import weighted_quantiles
+
+    c = config
+    hist = catalog_counts(kept, c) if counts is None else counts
     kind, key, value, n = F.col("kind"), F.col("key"), F.col("value"), F.col("n")
     # Every consumer reads the whole histogram and selects its part with a condition
     # rather than a filter, so Spark computes the histogram once and reuses it.
@@ -274,12 +285,20 @@ def clean_catalog(
     statistics come from one histogram pass over the deduplicated rows; the final pass
     joins the small table of category medians and reads the scalars.
     """
+    return clean_first_rows(dedup_keep_first(normalize_missing(df), config.key, order_by), config)
+
+
+def clean_first_rows(
+    kept: DataFrame, config: CatalogConfig = CatalogConfig(), counts: DataFrame | None = None
+) -> DataFrame:
+    """Everything that :func:`clean_catalog` does after deduplication.
+
+    ``counts`` may hold the rows' :func:`catalog_counts`, which saves a pass over them.
+    """
     from martkit.operators.features import derive_features
 
-    raw = normalize_missing(df)
-    kept = dedup_keep_first(raw, config.key, order_by)
     if config.exact:
-        groups, overall, rating_edges, feature_edges = catalog_statistics(kept, config)
+        groups, overall, rating_edges, feature_edges = catalog_statistics(kept, config, counts)
         filled = impute_nulls(kept, config, groups, overall)
     else:
         filled = impute_nulls(kept, config)

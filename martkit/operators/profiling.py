@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martkit.config import MEASURE_COLUMNS, CatalogConfig
 from martkit.functions.scalar import map_values, round_half_even
-from martkit.operators.aggregates import keyed, position_by, top_k
+from martkit.operators.aggregates import keyed, position_by, top_k, varies
 from martkit.operators.quantiles import column_quantiles
 
 
@@ -268,15 +268,17 @@ def ols_trend(clean: DataFrame, x: str, y: str, by: str) -> DataFrame:
         F.regr_sxy(Y, X).alias("sxy"),
         F.regr_avgx(Y, X).alias("ax"),
         F.regr_avgy(Y, X).alias("ay"),
+        varies(x, y).alias("sloped"),
+        varies(y, x).alias("moving"),
     )
-    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+    slope = F.when(F.col("sloped"), F.col("sxy") / F.col("sxx"))
     return agg.select(
         by,
         F.col("n").cast("bigint").alias("n"),
         slope.alias("slope"),
         (F.col("ay") - slope * F.col("ax")).alias("intercept"),
         F.when(
-            (F.col("sxx") > 0) & (F.col("syy") > 0),
+            F.col("sloped") & F.col("moving"),
             F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")),
         ).alias("r2"),
     )

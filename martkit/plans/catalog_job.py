@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.config import LISTING_COLUMNS, CatalogConfig
-from martkit.operators.cleaning import clean_catalog
+from martkit.operators.cleaning import catalog_counts, clean_catalog, clean_first_rows, dedup_keep_first, normalize_missing
 from martkit.operators.marts import MART_NAMES, all_marts
 from martkit.operators.profiling import overview, tier_breakdown, top_categories
 from martkit.operators.quality import Rule, require_columns, validation_report, warn_failures
 from martkit.sources.catalog import price_bands
-from martkit.sources.tables import Published, publish_table, work_table
+from martkit.sources.tables import Published, next_version, publish_table, work_table
 
 log = logging.getLogger("martkit.job")
 
@@ -175,15 +175,61 @@ def run_catalog_job_from_exports(
     the run before any write). The parsed rows are then written to the shared
     working folder, so the text is parsed once for the rule suite and the cleaning, and a
     lost executor recovers from there rather than by re-parsing. File
-    order (file name, then line number) decides which row of a product is first.
+    order (file name, then line number) decides which row of a product is first. These first rows are
+    stored as well, so that :func:`~martkit.plans.refresh.refresh_catalog` can add later files.
     """
     from martkit.sources.csv_exports import csv_scan
 
     rows = work_table(csv_scan(spark, folder, check=validate), "parsed-exports")
-    return run_catalog_job(
-        spark, rows, mart_dir, rules, bands_df, validate=validate,
-        order_by=list(EXPORT_ORDER), config=config,
-    )
+    result = JobResult()
+    if validate:
+        result.report = validation_report(rows, rules).collect()
+        result.failed_rules = warn_failures(result.report)
+    kept = dedup_keep_first(normalize_missing(rows), config.key, list(EXPORT_ORDER))
+    return write_catalog(spark, result, *store_first_rows(kept, mart_dir, config), mart_dir, bands_df, config)
+
+
+def first_row_tables(mart_dir: str) -> tuple[str, str]:
+    """Where the first rows of all products and their value counts lie, beside the clean table."""
+    parent = posixpath.dirname(clean_table_path(mart_dir))
+    return posixpath.join(parent, "first_rows"), posixpath.join(parent, "value_counts")
+
+
+def store_first_rows(
+    new: DataFrame, mart_dir: str, config: CatalogConfig = CatalogConfig(), stored: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Publish the first rows of products as delivered, and how often each value occurs in them.
+
+    ``stored`` is an earlier version of them that ``new`` adds to. Returns both tables as read back.
+    Counts get the version name of their rows and are written first, so every version of the rows has its
+    counts, also if a run stops in between.
+    """
+    spark, (first_rows, value_counts) = new.sparkSession, first_row_tables(mart_dir)
+    new = work_table(new, "new-products")
+    counts = catalog_counts(new, config)
+    if stored:
+        known = spark.read.parquet(posixpath.join(value_counts, posixpath.basename(stored)))
+        counts = known.unionByName(counts).groupBy("kind", "key", "value").agg(F.sum("n").alias("n"))
+        new = spark.read.parquet(stored).unionByName(new)
+    version = next_version(spark, first_rows)
+    counts = spark.read.parquet(publish_table(counts, value_counts, version=version).version_path)
+    return spark.read.parquet(publish_table(new, first_rows, version=version).version_path), counts
+
+
+def write_catalog(
+    spark: SparkSession,
+    result: JobResult,
+    first_rows: DataFrame,
+    counts: DataFrame,
+    mart_dir: str,
+    bands_df: DataFrame,
+    config: CatalogConfig = CatalogConfig(),
+) -> JobResult:
+    """Publish the clean table and the marts from stored first rows, and summarise them."""
+    result.tables[CLEAN_TABLE] = publish_table(clean_first_rows(first_rows, config, counts), clean_table_path(mart_dir))
+    result.tables.update(write_marts(spark, result.tables[CLEAN_TABLE].version_path, mart_dir, bands_df, config))
+    summarize(spark, result, bands_df)
+    return result
 
 
 def clean_exports(

@@ -15,6 +15,7 @@ from martkit.functions import scalar as S
 from martkit.operators import aggregates as A
 from martkit.operators import cleaning as C
 from martkit.operators import features as FE
+from martkit.operators import market as MK
 from martkit.operators import marts as M
 from martkit.operators import profiling as P
 from martkit.operators import quality as Q
@@ -547,3 +548,22 @@ def category_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.value_changes(
         raw, "tool_name", "row_id", ["category", "starting_price_usd", "highest_plan_price_usd"]
     )
+
+
+# Market reports -----------------------------------------------------------------------
+
+
+def value_shortlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products of each category that no other one beats on price, rating and features together."""
+    measures = ["starting_price_usd", "rating", "features_count"]
+    kept = C.dedup_keep_first(_raw(spark, source_dir), CFG.key, "row_id").where(F.col(CFG.key).isNotNull())
+    valid = MK.within_rules(kept, _src(spark, source_dir).rules(), measures)
+    return MK.shortlist(
+        valid.select("tool_name", "category", "vertical", *measures, "website"), "category", measures[0], (measures[1], measures[2])
+    )
+
+
+def market_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New products, products so far and the price of new ones, per category and month."""
+    named = clean(spark, source_dir).where(F.col(CFG.key).isNotNull())
+    return MK.monthly_growth(named, CFG.category, "captured_at", CFG.starting_price)

@@ -117,7 +117,9 @@ RATING_STDDEV_BY_CATEGORY = f"""WITH raw AS ({RAW_LISTINGS})
 SELECT category, {_r('stddev_samp(rating)', 3)} AS std_rating
 FROM raw WHERE category IS NOT NULL GROUP BY category"""
 
-_CORR = """CASE WHEN regr_count({y}, {x}) >= 3 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0
+_CORR = """CASE WHEN regr_count({y}, {x}) >= 3
+    AND min({x}) FILTER (WHERE {y} IS NOT NULL) < max({x}) FILTER (WHERE {y} IS NOT NULL)
+    AND min({y}) FILTER (WHERE {x} IS NOT NULL) < max({y}) FILTER (WHERE {x} IS NOT NULL)
   THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END"""
 
 
@@ -468,12 +470,14 @@ RATING_TREND_BY_VERTICAL = f"""WITH {_CLEAN_CTES},
 a AS (SELECT vertical, regr_count(rating, features_count) AS n,
              regr_sxx(rating, features_count) AS sxx, regr_syy(rating, features_count) AS syy,
              regr_sxy(rating, features_count) AS sxy, regr_avgx(rating, features_count) AS ax,
-             regr_avgy(rating, features_count) AS ay
+             regr_avgy(rating, features_count) AS ay,
+             min(features_count) FILTER (WHERE rating IS NOT NULL) < max(features_count) FILTER (WHERE rating IS NOT NULL) AS sloped,
+             min(rating) FILTER (WHERE features_count IS NOT NULL) < max(rating) FILTER (WHERE features_count IS NOT NULL) AS moving
       FROM clean WHERE vertical IS NOT NULL GROUP BY vertical)
 SELECT vertical, CAST(n AS BIGINT) AS n,
-       CASE WHEN sxx > 0 THEN sxy / sxx END AS slope,
-       CASE WHEN sxx > 0 THEN ay - sxy / sxx * ax END AS intercept,
-       CASE WHEN sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2
+       CASE WHEN sloped THEN sxy / sxx END AS slope,
+       CASE WHEN sloped THEN ay - sxy / sxx * ax END AS intercept,
+       CASE WHEN sloped AND moving THEN sxy * sxy / (sxx * syy) END AS r2
 FROM a"""
 
 _RULE_COUNTS = f"""
@@ -600,3 +604,36 @@ c AS (
 SELECT row_id, tool_name, category, starting_price_usd, highest_plan_price_usd, prev_row_id,
        prev_category, prev_starting_price_usd, prev_highest_plan_price_usd, changed_columns
 FROM c WHERE len(changed_columns) > 0"""
+
+# Products that no other product of their category beats on price, rating and features.
+BEST_VALUE_PRODUCTS = f"""WITH raw AS ({RAW_LISTINGS}),
+kept AS (SELECT * FROM raw QUALIFY row_number() OVER (PARTITION BY tool_name ORDER BY row_id) = 1),
+fine AS (
+  SELECT * FROM kept k
+  WHERE tool_name IS NOT NULL AND category IS NOT NULL AND starting_price_usd IS NOT NULL
+    AND rating IS NOT NULL AND features_count IS NOT NULL
+    AND NOT EXISTS (
+      SELECT 1 FROM quality_rules r WHERE r.rule = 'between' AND CASE r.column_name
+        WHEN 'starting_price_usd' THEN k.starting_price_usd < r.min_value OR k.starting_price_usd > r.max_value
+        WHEN 'rating' THEN k.rating < r.min_value OR k.rating > r.max_value
+        WHEN 'features_count' THEN k.features_count < r.min_value OR k.features_count > r.max_value END))
+SELECT tool_name, category, vertical, starting_price_usd, rating, features_count, website FROM fine b
+WHERE NOT EXISTS (
+  SELECT 1 FROM fine a WHERE a.category = b.category AND a.starting_price_usd <= b.starting_price_usd
+    AND a.rating >= b.rating AND a.features_count >= b.features_count
+    AND (a.starting_price_usd < b.starting_price_usd OR a.rating > b.rating OR a.features_count > b.features_count))"""
+
+# New products, products so far and the median starting price of new ones, by category and month.
+CATEGORY_GROWTH_BY_MONTH = f"""WITH {_CLEAN_CTES},
+products AS (
+  SELECT category, CAST(date_trunc('month', captured_at) AS DATE) AS month, starting_price_usd
+  FROM clean WHERE tool_name IS NOT NULL AND category IS NOT NULL),
+months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM products),
+calendar AS (SELECT c.category, m.month FROM (SELECT DISTINCT category FROM products) c, months m),
+counted AS (
+  SELECT c.category, c.month, count(p.category) AS n, median(p.starting_price_usd) AS price
+  FROM calendar c LEFT JOIN products p ON p.category = c.category AND p.month = c.month GROUP BY ALL)
+SELECT category, month, n AS new_products,
+       CAST(sum(n) OVER (PARTITION BY category ORDER BY month) AS BIGINT) AS total_products,
+       price AS median_starting_price FROM counted"""

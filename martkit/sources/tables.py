@@ -78,7 +78,8 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _next_version(spark: SparkSession, table: str) -> str:
+def next_version(spark: SparkSession, table: str) -> str:
+    """A version name that sorts after all others of ``table``."""
     stamp = time.time_ns()
     names = versions(spark, table)
     if names:
@@ -111,7 +112,7 @@ def publish_table(
     except BaseException:
         storage.delete_own(spark, staging)
         raise
-    target = f"{table}/{version or _next_version(spark, table)}"
+    target = f"{table}/{version or next_version(spark, table)}"
     if not storage.rename(spark, staging, target):
         raise OSError(f"could not publish {staging} as {target}")
     rows = int(obs.get.get("rows", 0))

@@ -6,8 +6,11 @@ batch read (header binding by name, line numbers, missing-value tokens) and appe
 as one folder through a single rename, so a file's rows become visible together and a
 replayed batch is not written twice.
 
-A file with a malformed line or without a listing column is set aside: none of its rows is
-loaded, its faults go to a table beside the output, and the stream goes on.
+Nothing stops the stream. Beside the listing table ``T`` it keeps three others:
+
+* ``T-files``, a ledger of one row per file: ``loaded`` or ``set_aside``, and its rows in ``T``;
+* ``T-set-aside``, all lines of files that lack a listing column, as they stand in the file;
+* ``T-rejects``, the lines of loaded files that do not fit their header, with the reason.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.sources.csv_exports import file_splits, read_fields, rejects
+from martkit.sources.csv_exports import ExportScan, read_fields, relative_name, store_scan
 from martkit.sources.storage import qualified
 from martkit.sources.tables import publish_batch, work_table
 
@@ -46,6 +49,14 @@ def export_lines_stream(
     )
 
 
+def _untouched_lines(scan: ExportScan, files: DataFrame) -> DataFrame:
+    """All lines of ``files``, headers included, numbered from 0."""
+    number = (F.col("__offset") + F.col("__seq") - F.col("__first")).cast("bigint").alias("line_no")
+    lines = scan.records.join(scan.splits, ["__path", "__block"])
+    lines = lines.select(relative_name(F.col("__path"), scan.root).alias("file_name"), number, "line")
+    return lines.join(files, "file_name", "left_semi")
+
+
 def start_export_load(
     spark: SparkSession,
     inbox: str,
@@ -54,21 +65,29 @@ def start_export_load(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the load of ``inbox`` into ``table``; returns the running query.
+    """Start the load of ``inbox`` into ``table`` and the tables beside it; returns the running query.
 
-    Faults of files that were set aside are appended to ``<table>-rejects``.
+    Each table takes a batch in one step and at most once, the ledger last: a file is in the ledger only
+    when its rows or lines are in place. An arriving file without a single line leaves no trace.
     """
-    root = qualified(spark, inbox)
+    root, table = qualified(spark, inbox), table.rstrip("/")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("__seq", F.monotonically_increasing_id())
-        splits = file_splits(lines)
-        rows = work_table(read_fields(lines, splits, root), "arrived-exports")
-        faults = work_table(rejects(rows, splits, root), "rejected-exports")
-        if not faults.isEmpty():
-            publish_batch(faults, f"{table.rstrip('/')}-rejects", batch_id)
-            rows = rows.join(faults.select("file_name").distinct(), "file_name", "left_anti")
-        publish_batch(rows.drop("line", "reason"), table, batch_id)
+        scan = store_scan(batch.withColumn("__seq", F.monotonically_increasing_id()), root)
+        files = work_table(scan.files().select("file_name", "missing_columns"), "arrived-files")
+        aside = files.where(F.size("missing_columns") > 0)
+        rows = read_fields(scan).join(aside, "file_name", "left_anti")
+        rows = work_table(rows, "arrived-exports")
+        good = rows.where("reason IS NULL").drop("line", "reason")
+        publish_batch(good, table, batch_id)
+        publish_batch(rows.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line"), f"{table}-rejects", batch_id)
+        publish_batch(_untouched_lines(scan, aside), f"{table}-set-aside", batch_id)
+        counts = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
+        status = F.when(F.size("missing_columns") > 0, "set_aside").otherwise("loaded")
+        ledger = files.join(counts, "file_name", "left").select(
+            "file_name", status.alias("status"), "missing_columns", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
+        )
+        publish_batch(ledger, f"{table}-files", batch_id)
 
     writer = (
         export_lines_stream(spark, inbox, files_per_batch)

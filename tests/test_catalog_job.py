@@ -9,7 +9,7 @@ from martkit.plans import queries as Q
 from martkit.plans.catalog_job import run_catalog_job, run_catalog_job_from_exports
 from martkit.sources import tables as T
 from martkit.sources.catalog import CatalogSource, price_bands
-from martkit.sources.csv_exports import csv_scan, export_layouts, export_rejects
+from martkit.sources.csv_exports import csv_scan, export_layouts, load_exports
 from martkit.streaming.exports import start_export_load
 from tests.conftest import data_dir
 from tests.support import assert_rows_match, spark_rows
@@ -75,34 +75,84 @@ def test_files_of_any_width(spark, scratch):
     assert export_layouts(spark, scratch).first()["header_columns"] == names
 
 
+WIDE = ",".join(["x"] * 40)
+# Made-up damage, in the order in which reasons apply.
 FAULTS = {
-    "field count": ROW.format("a") + ",more",
-    "open quote": ROW.format("a").replace("https", '"https'),
-    "value of rating": ROW.format("a").replace("4.5", "n/k"),
-    "value of free_plan": ROW.format("a").replace("true", "yes"),
+    ROW.format("a") + ",more": "field_count",
+    "": "field_count",
+    "a,b": "field_count",
+    "," * 100_100: "field_count",
+    ROW.format("a").replace("https", '"https'): "open_quote",
+    f'{ROW.format("a")},{WIDE},"open': "open_quote",
+    '"a ""b"" c""': "open_quote",
+    f'"Some, name",{WIDE}': "field_count",
+    ROW.format("a").replace("4.5", "n/k"): "bad_value",
+    ROW.format("a").replace("4.5", "12d"): "bad_value",
+    ROW.format("a").replace("4.5", "Infinity"): "bad_value",
+    ROW.format("a").replace("true", "yes"): "bad_value",
 }
 
 
-@pytest.mark.parametrize("reason", FAULTS)
-def test_malformed_lines_are_named(spark, scratch, reason):
-    write(scratch, "bad.csv", HEADER, ROW.format("fine"), FAULTS[reason])
-    got = [tuple(r) for r in export_rejects(spark, scratch).collect()]
-    assert got == [("bad.csv", 2, reason, FAULTS[reason])]
-    with pytest.raises(Exception, match=f"malformed line 2 of bad.csv: {reason}"):
-        csv_scan(spark, scratch).count()
-
-
-def test_stream_sets_bad_files_aside(spark, scratch):
+def test_every_line_is_loaded_or_in_quarantine(spark, scratch):
+    good = [ROW.format("fine"), ROW.format('"a ""b"", c"'), ROW.format('5" screen'), ROW.format(" x ").replace("true", "False")]
+    write(f"{scratch}/in", "bad.csv", HEADER, *good, *FAULTS)
+    loaded, rejected = load_exports(spark, f"{scratch}/in", f"{scratch}/listings", f"{scratch}/quarantine")
+    assert (loaded.rows, rejected.rows) == (len(good), len(FAULTS))
+    rows = T.read_table(spark, f"{scratch}/listings")
+    assert {r.tool_name: r.free_plan for r in rows.collect()} == {"fine": True, 'a "b", c': True, '5" screen': True, " x ": False}
+    got = {r.line_no: (r.reason, r.line) for r in T.read_table(spark, f"{scratch}/quarantine").collect()}
+    assert got == {i: (reason, line) for i, (line, reason) in enumerate(FAULTS.items(), len(good) + 1)}
+    with pytest.raises(Exception, match="malformed line .* of bad.csv"):
+        csv_scan(spark, f"{scratch}/in").count()
+
+
+def test_rows_do_not_depend_on_how_files_are_split(spark, scratch):
+    for name in range(24):
+        write(scratch, f"f{name}.csv", HEADER, *[ROW.format(f"t{name}-{i}") for i in range(name)])
+    setting = "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, "3")
+    try:
+        rows = csv_scan(spark, scratch)
+        # As if executors came or went between finding the headers and reading the rows.
+        spark.conf.set(setting, "40")
+        got = sorted((r.file_name, r.line_no, r.tool_name) for r in rows.collect())
+    finally:
+        spark.conf.unset(setting)
+    assert got == sorted((f"f{name}.csv", i + 1, f"t{name}-{i}") for name in range(24) for i in range(name))
+
+
+@pytest.mark.parametrize("value", ["a\nb", "a\r\nb", "a\rb\r", '\n"q", ,\n', "  é\n"])
+def test_quoted_line_breaks_stay(spark, scratch, value):
+    quoted = '"' + value.replace('"', '""') + '"'
+    names = ["website", *[c for c in LISTING_COLUMNS if c != "website"], "notes"]
+    swapped = ",".join([quoted, ROW.format(quoted).removesuffix(",https://t.example"), "NA"])
+    for name, text in {"a.csv": f"{HEADER}\n{ROW.format(quoted)}\n{ROW.format('second')}\n", "b.csv": f"{','.join(names)}\n{swapped}\n"}.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    got = sorted(csv_scan(spark, scratch, multiline=True).collect(), key=lambda r: (r.file_name, r.line_no))
+    assert [(r.file_name, r.line_no, r.tool_name, r.features_count) for r in got] == [
+        ("a.csv", 1, value, 6), ("a.csv", 2, "second", 6), ("b.csv", 1, value, 6)
+    ]
+    assert got[2].website == value and got[2].notes is None
+
+
+def test_stream_keeps_a_ledger_of_files(spark, scratch):
     inbox, table, checkpoint = (os.path.join(scratch, p) for p in ("in", "table", "ck"))
     write(inbox, "a.csv", HEADER, ROW.format("a"))
-    write(inbox, "b.csv", HEADER, ROW.format("b"), FAULTS["field count"])
-    write(inbox, "c.csv", "tool_name", "c")
-    start_export_load(spark, inbox, table, checkpoint).awaitTermination()
-    write(inbox, "d.csv", HEADER, ROW.format("d"))
+    write(inbox, "b.csv", HEADER, ROW.format("b"), "cut")
+    write(inbox, "c.csv", HEADER.replace("rating", "score"), ROW.format("c"), '"odd')
     start_export_load(spark, inbox, table, checkpoint).awaitTermination()
-    assert sorted(r["tool_name"] for r in T.read_batches(spark, table).collect()) == ["a", "d"]
-    faults = T.read_batches(spark, f"{table}-rejects").select("file_name").distinct()
-    assert sorted(r[0] for r in faults.collect()) == ["b.csv", "c.csv"]
+    write(inbox, "d.csv", HEADER)
+    for _ in range(2):
+        start_export_load(spark, inbox, table, checkpoint).awaitTermination()
+    assert sorted(r["tool_name"] for r in T.read_batches(spark, table).collect()) == ["a", "b"]
+    assert [tuple(r) for r in T.read_batches(spark, f"{table}-rejects").collect()] == [("b.csv", 2, "field_count", "cut")]
+    aside = T.read_batches(spark, f"{table}-set-aside").orderBy("line_no").collect()
+    assert [tuple(r) for r in aside] == [("c.csv", 0, HEADER.replace("rating", "score")), ("c.csv", 1, ROW.format("c")), ("c.csv", 2, '"odd')]
+    ledger = T.read_batches(spark, f"{table}-files").orderBy("file_name").collect()
+    assert [tuple(r) for r in ledger] == [
+        ("a.csv", "loaded", [], 1), ("b.csv", "loaded", [], 1), ("c.csv", "set_aside", ["rating"], 0), ("d.csv", "loaded", [], 0)
+    ]
 
 
 def test_sink_replaces_a_plain_folder(spark, scratch):

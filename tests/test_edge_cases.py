@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martkit.config import DEFAULT_PRICE_BANDS, LISTING_COLUMNS
 from martkit.functions.scalar import fixed_bins, round_half_even
 from martkit.operators import aggregates as A
+from martkit.operators import profiling as P
 from martkit.operators import cleaning as C
 from martkit.operators import features as FE
 from martkit.operators import marts as M
@@ -196,6 +197,18 @@ def test_correlation_is_null_for_tiny_or_constant_groups(spark):
     assert got == {"two": None, "flat": None, "line": 1.0}
 
 
+def test_constant_columns_have_no_correlation_or_trend(spark):
+    # 0.9 has no exact binary form, so sums over several partitions round differently.
+    rows = [(f"g{g}", float(i), 0.9) for g in range(30) for i in range(7 + g)] + [("moves", 1.0, 0.9), ("moves", 2.0, 0.9), ("moves", None, 3.0), ("moves", 3.0, 0.9)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(5)
+    for x, y in (("x", "y"), ("y", "x")):
+        assert {r["c"] for r in A.group_corr(df, "g", x, y, "c").collect()} == {None}
+    flat = P.ols_trend(df, "y", "x", "g").collect()
+    assert {(r["slope"], r["intercept"], r["r2"]) for r in flat} == {(None, None, None)}
+    level = P.ols_trend(df, "x", "y", "g").collect()
+    assert {r["r2"] for r in level} == {None} and all(abs(r["slope"]) < 1e-9 for r in level)
+
+
 def test_tied_mode_takes_the_smallest_value(spark):
     df = spark.createDataFrame([("c", v) for v in "baba"] + [("c", None)], "c string, v string")
     assert A.group_mode(df, "c", "v", "m").first()["m"] == "a"
