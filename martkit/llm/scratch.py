@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.sources import storage
+from martkit.sources.tables import work_table
 
 
 def ensure_root(spark: SparkSession) -> None:
@@ -29,8 +29,5 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: later steps neither repeat the work nor depend on the executors
     that did it.
     """
-    spark = df.sparkSession
-    ensure_root(spark)
-    path = storage.fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    ensure_root(df.sparkSession)
+    return work_table(df, name)

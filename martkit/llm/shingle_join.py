@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.batches import map_texts, text_slices
 from martkit.llm.components import connected_components
+from martkit.llm.filters import likely_members
 from martkit.llm.pools import find_pools, place_pools
 from martkit.llm.scratch import materialise
 from martkit.llm.words import SPACED, hash_windows, hash_words, mix
@@ -34,7 +35,6 @@ FANOUT = 16
 #: 0.75^5 = 0.24, and all 80 bands differ with probability (1 - 0.24)^80 = 4e-10.
 BANDS, ROWS = 80, 5
 CHUNK_SHINGLES = 1_000_000
-FILTER_BITS = 1 << 24
 
 _random = np.random.default_rng(75)
 _FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -172,30 +172,6 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(ids[ends[:, 0]], pa.int64()), "b": pa.array(ids[ends[:, 1]], pa.int64())})
 
 
-def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is among ``ids``, and a few others.
-
-    Ids set bits of a table of ``FILTER_BITS`` bits, a fixed 2 MB, so that a join with ``ids`` moves
-    few other texts.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
-    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in parts.collect():  # at most FILTER_BITS / 32768 rows
-        table[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("place").to_numpy() - 1
-            found = (shared.value[at >> 3] >> (at & 7)) & 1
-            yield batch.filter(pa.array(found.astype(bool))).select(["doc_id", "text"])
-
-    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id long, text string")
-
-
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Group texts that are connected by links.
 
@@ -222,7 +198,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     weights = texts.select(F.col("doc_id").alias("item"), F.col("n_shingles").alias("weight"))
     pools = materialise(pools.join(weights, "item"), "shingle-pools").withColumnRenamed("item", "doc_id")
     placed = place_pools(pools.withColumnRenamed("doc_id", "item"), CHUNK_SHINGLES).withColumnRenamed("item", "doc_id")
-    held = _likely(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), pools).join(placed, "doc_id")
+    held = likely_members(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), pools).join(placed, "doc_id")
     links = held.groupBy("task").applyInArrow(_links, "a long, b long")
     components = materialise(connected_components(links), "shingle-components")
     return (

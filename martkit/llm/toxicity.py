@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.batches import map_texts
+from martkit.llm.filters import likely_members
 from martkit.llm.scratch import materialise
 from martkit.llm.training import bounded_labels, fit_logistic
 from martkit.llm.words import LETTERS, hash_words, mix
@@ -155,7 +156,9 @@ def toxicity_scores(
     known = materialise(known, "toxicity-labels")
     # One labelled text in five is kept from the word models, to set the probabilities.
     checks = F.pmod(F.xxhash64(F.lit("check"), "doc_id"), F.lit(5)) == 0
-    models = word_models(docs.select("doc_id", "text").join(known.where(~checks), "doc_id"))
+    # Labels grow with the texts, so the join is a sorted one at every size. Texts without a label stay out of it.
+    learned = known.where(~checks)
+    models = word_models(likely_members(docs, learned).join(learned.hint("merge"), "doc_id"))
     telling, other = models or (None, 0.0)
     words, ratios, rarer = _split_models(telling, max_words) if models else (np.empty(0, np.uint64), np.empty(0), None)
     shared = docs.sparkSession.sparkContext.broadcast((words, ratios, other))
