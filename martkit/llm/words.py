@@ -97,3 +97,30 @@ def hash_runs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     up, down = _sized_powers(len(words) + 1)
     sums = np.r_[np.uint64(0), np.cumsum(words * up[: len(words)], dtype=np.uint64)]
     return mix((sums[bounds[1:]] - sums[bounds[:-1]]) * down[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
+
+
+def sample_windows(texts: pa.Array, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of about ``count`` windows of ``size`` bytes of each text, and the number of each one's text.
+
+    Only letters and digits count. A window is taken if its hash is small enough for the text's length, so of
+    two texts of similar length that share a window, mostly both take it or none. Texts with up to twice as many
+    windows give all of them, and texts shorter than a window give one.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]] if len(texts) else np.empty(0, np.uint8)
+    values = ALPHANUMERIC[data]
+    inside = values != 0
+    bounds = np.r_[0, np.cumsum(inside)][offsets - offsets[0]]
+    values = values[inside]
+    length = np.diff(bounds)
+    found = np.where(length > 0, np.maximum(length - size, 0) + 1, 0)
+    up, down = _sized_powers(len(values) + 1)
+    sums = np.r_[np.uint64(0), np.cumsum(values * up[: len(values)], dtype=np.uint64)]
+    owner = np.repeat(np.arange(len(texts)), found)
+    begin = np.arange(len(owner)) + np.repeat(bounds[:-1] - np.r_[0, np.cumsum(found)[:-1]], found)
+    hashes = mix((sums[np.minimum(begin + size, bounds[1:][owner])] - sums[begin]) * down[begin])
+    share = np.where(found <= 2 * count, 1.0, count / np.maximum(found, 1))
+    taken = hashes <= np.repeat((share * (2.0**64 - 2048)).astype(np.uint64), found)
+    taken |= np.repeat(share == 1.0, found)
+    return hashes[taken], owner[taken]
