@@ -45,14 +45,14 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def work_table(df: DataFrame, name: str) -> DataFrame:
+def work_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared working folder and read it back.
 
     Later steps then neither repeat its work nor depend on the executors that did it, and
-    read only the columns they use.
+    read only the columns they use. ``path`` names a new folder to take instead of one made up from ``name``.
     """
     spark = df.sparkSession
-    path = storage.fresh_dir(spark, name)
+    path = path or storage.fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
