@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.sources.storage import delete_own, fresh_dir
 from martkit.sources.tables import work_table
 
+#: Folders written since the innermost :func:`settle` began.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def ensure_root(spark: SparkSession) -> None:
     """Make sure the session names a shared working folder.
@@ -29,5 +35,26 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: later steps neither repeat the work nor depend on the executors
     that did it.
     """
-    ensure_root(df.sparkSession)
-    return work_table(df, name)
+    spark = df.sparkSession
+    ensure_root(spark)
+    path = fresh_dir(spark, name)
+    if (written := _written.get()) is not None:
+        written.append(path)
+    return work_table(df, name, path)
+
+
+def settle(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Materialise what ``make`` returns, then delete the working tables that ``make`` wrote on the way.
+
+    No DataFrame made inside may be used afterwards, other than the one returned.
+    """
+    folders: list[str] = []
+    token = _written.set(folders)
+    try:
+        result = make()
+    finally:
+        _written.reset(token)
+    result = materialise(result, name)
+    for folder in folders:
+        delete_own(result.sparkSession, folder)
+    return result

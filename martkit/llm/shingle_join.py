@@ -24,7 +24,7 @@ from martkit.llm.batches import map_texts, text_slices
 from martkit.llm.components import connected_components
 from martkit.llm.filters import likely_members
 from martkit.llm.pools import find_pools, place_pools
-from martkit.llm.scratch import materialise
+from martkit.llm.scratch import materialise, settle
 from martkit.llm.words import SPACED, hash_windows, hash_words, mix
 
 SHINGLE = 5
@@ -193,13 +193,13 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     )
     texts = sketches.join(contents, (F.col("doc_id") == F.col("text_id")) & (sketches["content"] == contents["content"]))
     texts = texts.select("doc_id", "n_shingles", "bands")
-    pools = find_pools(texts.select(F.col("doc_id").alias("item"), F.explode("bands").alias("key")))
+    keys = texts.select(F.col("doc_id").alias("item"), F.explode("bands").alias("key"))
     weights = texts.select(F.col("doc_id").alias("item"), F.col("n_shingles").alias("weight"))
-    pools = materialise(pools.join(weights, "item"), "shingle-pools").withColumnRenamed("item", "doc_id")
+    pools = settle(lambda: find_pools(keys).join(weights, "item"), "shingle-pools").withColumnRenamed("item", "doc_id")
     placed = place_pools(pools.withColumnRenamed("doc_id", "item"), CHUNK_SHINGLES).withColumnRenamed("item", "doc_id")
     held = likely_members(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), pools).join(placed, "doc_id")
     links = held.groupBy("task").applyInArrow(_links, "a long, b long")
-    components = materialise(connected_components(links), "shingle-components")
+    components = settle(lambda: connected_components(links), "shingle-components")
     return (
         sketches.drop("bands")
         .join(contents, "content", "left")
