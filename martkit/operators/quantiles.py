@@ -10,7 +10,7 @@ is spread over the cluster by value rather than sitting in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,15 +50,16 @@ def weighted_quantiles(value: Column, n: Column, probs: float | Sequence[float])
     return F.percentile(value, p, n)
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of whole columns: ``column_name`` and array ``q``.
+def values_at_ranks(counted: DataFrame, ranks: Callable[[Column], Column]) -> DataFrame:
+    """Values at given positions of the sorted values of each group.
+
+    ``counted`` is a written table of ``kind``, ``value`` (never null) and ``n``, how often the group has the
+    value. ``ranks`` turns a group's number of values into an array of positions, from 0; positions
+    outside the group are left out. Returns ``kind``, ``total``, ``at`` and ``value``.
 
-    For columns with very many distinct values. Counted values are cut into ranges, and running
-    counts over the ranges tell which of them hold the wanted positions; only those are sorted,
-    each on its own. No task holds all values of a column. A column without values has no row.
+    Values are cut into ranges, and running counts over the ranges tell which of them hold the wanted
+    positions; only those are sorted, each on its own. So no task holds all values of a group.
     """
-    parts = [(c, None, F.col(c)) for c in columns]
-    counted = work_table(histogram(df, parts).where("value IS NOT NULL").drop("key"), "value-counts")
     cuts = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
     marks = counted.groupBy("kind").agg(
         F.percentile_approx("value", cuts, 10 * VALUE_RANGES).alias("marks"), F.sum("n").alias("total")
@@ -70,12 +71,10 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     until = ranged.groupBy("kind", "range").agg(F.sum("n").alias("held")).withColumn(
         "until", F.sum("held").over(in_order)
     )
-    wanted = marks.select(
-        F.col("kind").alias("of"), F.posexplode(F.transform(F.array(*map(F.lit, probs)), lambda p: p * (F.col("total") - 1)))
-    ).select("of", F.col("pos").alias("number"), F.col("col").alias("place"), F.explode(F.array(F.floor("col"), F.ceil("col"))).alias("at"))
+    wanted = marks.select(F.col("kind").alias("of"), "total", F.explode(F.array_distinct(ranks(F.col("total")))).alias("at"))
     inside = lambda end, count: (F.col("at") < F.col(end)) & (F.col("at") >= F.col(end) - F.col(count))
     found = wanted.join(until, (F.col("of") == F.col("kind")) & inside("until", "held")).select(
-        "of", "number", "place", "at", F.col("range").alias("within"), (F.col("until") - F.col("held")).alias("before")
+        "of", "total", "at", F.col("range").alias("within"), (F.col("until") - F.col("held")).alias("before")
     )
     chosen = found.select(F.col("of").alias("kind"), F.col("within").alias("range"), "before").distinct()
     by_value = Window.partitionBy("kind", "range").orderBy("value")
@@ -83,9 +82,29 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     picked = found.drop("before").join(
         sorted_values, (F.col("of") == F.col("kind")) & (F.col("within") == F.col("range")) & inside("end", "n")
     )
-    low, high = F.min("value"), F.max("value")
-    place = F.first("place")
-    between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
-    quantile = picked.groupBy("of", "number").agg(F.when(low == high, low).otherwise(between).alias("value"))
-    ordered = F.sort_array(F.collect_list(F.struct("number", "value")))
-    return quantile.groupBy(F.col("of").alias("column_name")).agg(ordered["value"].alias("q"))
+    return picked.select("kind", "total", "at", "value")
+
+
+def medians(counted: DataFrame) -> DataFrame:
+    """Exact median of each group of a table as :func:`values_at_ranks` takes it: ``kind``, ``total``, ``median``."""
+    middle = values_at_ranks(counted, lambda total: F.array(F.floor((total - 1) / 2), F.floor(total / 2)))
+    return middle.groupBy("kind", "total").agg(((F.min("value") + F.max("value")) / 2).alias("median"))
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of whole columns: ``column_name`` and array ``q``.
+
+    For columns with very many distinct values; no task holds all values of a column. A column
+    without values has no row.
+    """
+    parts = [(c, None, F.col(c)) for c in columns]
+    counted = work_table(histogram(df, parts).where("value IS NOT NULL").drop("key"), "value-counts")
+    places = lambda total: [F.lit(p) * (total - 1) for p in probs]
+    picked = values_at_ranks(counted, lambda total: F.array(*[end(p) for p in places(total) for end in (F.floor, F.ceil)]))
+    known = picked.groupBy("kind", "total").agg(F.map_from_entries(F.collect_list(F.struct("at", "value"))).alias("values"))
+
+    def between(place: Column) -> Column:
+        low, high = F.col("values")[F.floor(place)], F.col("values")[F.ceil(place)]
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return known.select(F.col("kind").alias("column_name"), F.array(*map(between, places(F.col("total")))).alias("q"))

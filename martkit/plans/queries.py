@@ -17,6 +17,7 @@ from martkit.operators import cleaning as C
 from martkit.operators import features as FE
 from martkit.operators import market as MK
 from martkit.operators import marts as M
+from martkit.operators import prices as PR
 from martkit.operators import profiling as P
 from martkit.operators import quality as Q
 from martkit.sources.catalog import CatalogSource, band_ranks
@@ -510,6 +511,18 @@ def marts_from_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return written_tables(spark, marts)
 
 
+def exploration_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the catalog, then write the eleven exploration tables from it; rows of each."""
+    from martkit.plans.catalog_job import run_catalog_job, written_tables
+    from martkit.plans.exploration import explore_catalog
+    from martkit.sources.storage import fresh_dir
+
+    src = _src(spark, source_dir)
+    out = fresh_dir(spark, "exploration_report")
+    run_catalog_job(spark, src.listings(), f"{out}/marts", [], src.bands_table(), validate=False, summary=False)
+    return written_tables(spark, explore_catalog(spark, f"{out}/marts", f"{out}/report"))
+
+
 # Review reports ----------------------------------------------------------------------
 
 
@@ -567,3 +580,20 @@ def market_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """New products, products so far and the price of new ones, per category and month."""
     named = clean(spark, source_dir).where(F.col(CFG.key).isNotNull())
     return MK.monthly_growth(named, CFG.category, "captured_at", CFG.starting_price)
+
+
+def imputation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, how far filled-in highest prices lie from known ones."""
+    kept = C.dedup_keep_first(_raw(spark, source_dir), CFG.key, "row_id")
+    return PR.refill_errors(kept, "category", "highest_plan_price_usd")
+
+
+def fair_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many times dearer each product is than its category, plans, rating and features suggest."""
+    inputs = ["free_plan", "plan_count", "rating", "features_count"]
+    price = "highest_plan_price_usd"
+    rules = _src(spark, source_dir).rules()
+    kept = C.dedup_keep_first(_raw(spark, source_dir), CFG.key, "row_id")
+    valid = MK.within_rules(kept, rules, LISTING_COLUMNS).dropna(subset=[CFG.key, "category", price, *inputs]).where(F.col(price) >= 0)
+    products = valid.select(CFG.key, "category", price, F.col("free_plan").cast("int").alias("free_plan"), *inputs[1:])
+    return PR.price_factors(products, "category", price, inputs).select(CFG.key, "category", price, "price_factor")

@@ -637,3 +637,24 @@ counted AS (
 SELECT category, month, n AS new_products,
        CAST(sum(n) OVER (PARTITION BY category ORDER BY month) AS BIGINT) AS total_products,
        price AS median_starting_price FROM counted"""
+
+REFILL_ERRORS_BY_CATEGORY = """
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY tool_name ORDER BY row_id) AS place FROM tool_listings
+), known AS (
+    SELECT category, highest_plan_price_usd AS price, row_number() OVER () AS id FROM numbered
+    WHERE place = 1 AND highest_plan_price_usd IS NOT NULL AND NOT isnan(highest_plan_price_usd)
+), own AS (
+    SELECT a.id, median(b.price) AS fill FROM known a JOIN known b ON a.category = b.category AND a.id <> b.id GROUP BY a.id
+), prices AS (
+    SELECT DISTINCT price FROM known
+), every AS (
+    SELECT p.price, (
+        SELECT median(k.price) FROM known k WHERE k.id <> (SELECT min(o.id) FROM known o WHERE o.price = p.price)
+    ) AS fill FROM prices p
+)
+SELECT category, count(*) AS known_count, median(abs(coalesce(own.fill, every.fill, 0) - known.price)) AS category_error,
+    median(abs(coalesce(every.fill, 0) - known.price)) AS overall_error
+FROM known LEFT JOIN own USING (id) JOIN every ON every.price = known.price
+WHERE category IS NOT NULL GROUP BY category
+"""
