@@ -18,6 +18,7 @@ from martkit.operators import features as FE
 from martkit.operators import market as MK
 from martkit.operators import marts as M
 from martkit.operators import prices as PR
+from martkit.operators import products as PD
 from martkit.operators import profiling as P
 from martkit.operators import quality as Q
 from martkit.sources.catalog import CatalogSource, band_ranks
@@ -597,3 +598,14 @@ def fair_price(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = MK.within_rules(kept, rules, LISTING_COLUMNS).dropna(subset=[CFG.key, "category", price, *inputs]).where(F.col(price) >= 0)
     products = valid.select(CFG.key, "category", price, F.col("free_plan").cast("int").alias("free_plan"), *inputs[1:])
     return PR.price_factors(products, "category", price, inputs).select(CFG.key, "category", price, "price_factor")
+
+
+def merged_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per real product; which listings it merges is written as a table of its own."""
+    from martkit.sources.storage import fresh_dir
+    from martkit.sources.tables import publish_table
+
+    listings = _src(spark, source_dir).listings()
+    members = PD.link_listings(listings, "row_id", [PD.name_key("tool_name"), PD.site_key("website")])
+    written = publish_table(members, f"{fresh_dir(spark, 'merged_products')}/listing_products")
+    return PD.merge_listings(listings, spark.read.parquet(written.version_path), "row_id", "tool_name")
