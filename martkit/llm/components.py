@@ -1,43 +1,14 @@
-"""Connected components of a graph held as a table of links."""
+"""Connected components whose working tables belong to the corpus jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martkit.llm.scratch import materialise
-
-
-def _point_to_smallest(links: DataFrame) -> DataFrame:
-    """Link every ``b`` of a node ``a`` to the smallest node that ``a`` knows, itself included."""
-    smallest = links.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("least"))
-    least = F.least("a", "least")
-    return links.join(smallest, F.col("a") == F.col("of")).select("a", "b", least.alias("least"))
+from martkit.operators import components
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Component of every node that has a link: ``node`` and ``component``, its smallest node.
-
-    ``links`` has two columns of the same orderable type, one row per link, in any direction and
-    any number of times. Nodes are moved alternately below the smallest neighbour of their larger
-    and of their smaller neighbours, until each hangs directly below the smallest node of its
-    component; this takes about log² of the longest path in rounds. A node's neighbours are
-    never gathered in one place, so a node with very many links is no problem.
-    """
-    a, b = links.columns
-    current = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct()
-    current, before = materialise(current, "links"), None
-    while True:
-        seen = current.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if seen == before:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                current.select("b", "b").distinct()
-            )
-        before = seen
-        both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _point_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        lower = _point_to_smallest(larger.distinct())
-        current = materialise(
-            lower.select("b", "least").union(lower.select("a", "least")).toDF("a", "b").where("a != b").distinct(),
-            "links",
-        )
+    """As :func:`martkit.operators.components.connected_components`; :func:`~martkit.llm.scratch.settle`
+    can delete what it writes."""
+    return components.connected_components(links, materialise)
