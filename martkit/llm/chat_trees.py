@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from martkit.llm.scratch import materialise
 
+#: A pack closes once so many characters were added to its first conversation, or so many conversations.
 PACK_CHARS = 200_000
-PACK_CONVERSATIONS = 1_000
+PACK_CONVERSATIONS = 10_000
 ESCAPES = {"\\": "\\\\", "<": "\\l", ">": "\\g", "\n": "\\n"}
 TURN = re.compile(r"<turn ([^<>]*)>\n([^<>]*)\n</turn>\n")
 
@@ -49,6 +50,7 @@ class Pack:
     def __init__(self):
         self.parts: list[str] = []
         self.length = 0
+        self.first = 0  # characters of the first conversation
         self.segments: list[dict] = []
         self.conversations: list[dict] = []
         self.path: list[tuple[tuple[str, str], int]] = []  # turn and segment number
@@ -61,6 +63,14 @@ class Pack:
         for turn in turns[shared:]:
             self.path.append((turn, self.write(*turn)))
         self.conversations.append({"conv_id": conv_id, "segment": self.path[-1][1]})
+        self.first = self.first or self.length
+
+    def is_full(self) -> bool:
+        """Whether the next conversation should start a new pack.
+
+        The first conversation doesn't count: a new pack would write the turns it shares again.
+        """
+        return self.length - self.first >= PACK_CHARS or len(self.conversations) >= PACK_CONVERSATIONS
 
     def write(self, role: str, text: str) -> int:
         head, body = f"<turn {escape(role).replace('\n', ESCAPES['\n'])}>\n", escape(text)
@@ -93,7 +103,7 @@ def _pack(schema: pa.Schema):
             for at in range(0, batch.num_rows, 100):
                 for row in batch.slice(at, 100).to_pylist():
                     pack.add(row["conv_id"], [(t["role"], t["text"]) for t in row["turns"]])
-                    if pack.length >= PACK_CHARS or len(pack.conversations) >= PACK_CONVERSATIONS:
+                    if pack.is_full():
                         yield pa.RecordBatch.from_pylist([pack.row()], schema)
                         pack = Pack()
         if pack.conversations:

@@ -45,5 +45,13 @@ def test_shared_turns_are_written_once(turns):
         assert len(starts) == len(pack.segments)
 
 
+def test_long_shared_turns_are_written_once(spark, monkeypatch):
+    monkeypatch.setattr(chat_trees, "PACK_CHARS", 500)
+    # Made-up conversations that differ only after a beginning longer than a pack.
+    rows = [(c, t, "user", "long " * 300 if t == 0 else f"question {c}", None) for c in range(9) for t in range(2)]
+    packs = chat_trees.pack_conversations(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert sum(p.text.count("long " * 300) for p in packs) == len(packs) < 9
+
+
 def test_empty_table(turns):
     assert chat_trees.pack_conversations(turns.limit(0)).count() == 0
