@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martkit.config import LISTING_COLUMNS, CatalogConfig
 from martkit.functions import scalar as S
 from martkit.operators import aggregates as A
+from martkit.operators import alternatives as AL
 from martkit.operators import cleaning as C
 from martkit.operators import features as FE
 from martkit.operators import market as MK
@@ -609,3 +610,11 @@ def merged_products(spark: SparkSession, source_dir: str) -> DataFrame:
     members = PD.link_listings(listings, "row_id", [PD.name_key("tool_name"), PD.site_key("website")])
     written = publish_table(members, f"{fresh_dir(spark, 'merged_products')}/listing_products")
     return PD.merge_listings(listings, spark.read.parquet(written.version_path), "row_id", "tool_name")
+
+
+def product_alternatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products of its category most like each product in price, rating and number of features."""
+    measures = ["starting_price_usd", "rating", "features_count"]
+    kept = C.dedup_keep_first(_raw(spark, source_dir), CFG.key, "row_id").dropna(subset=[CFG.key, "category", *measures])
+    valid = MK.within_rules(kept, _src(spark, source_dir).rules(), measures).where(F.col(measures[0]) >= 0)
+    return AL.closest(valid, CFG.key, "category", [F.log1p(measures[0]), F.col(measures[1]), F.col(measures[2])], 5)
