@@ -24,7 +24,8 @@ def closest(df: DataFrame, name: str, by: str, measures: Sequence[Column], count
     cell around a row that holds enough others bounds how far its neighbours can be, and only cells within
     that distance are searched. Parts of a cell where the search could have used a smaller one hold few rows, so
     the work grows about as the table does, also if most rows are in one group. Of rows that are equal in
-    all measures, as many are candidates as an answer can need.
+    all measures, as many are candidates as an answer can need. All joined tables grow with ``df``, and more than
+    their files' sizes tell, so none is broadcast.
     """
     axes = range(len(measures))
     rows = work_table(df.select(name, by, *[m.cast("double").alias(f"m{i}") for i, m in enumerate(measures)]), "measured-rows")
@@ -46,13 +47,13 @@ def closest(df: DataFrame, name: str, by: str, measures: Sequence[Column], count
     equal = Window.partitionBy(*point).orderBy(name)
     candidates = work_table(placed.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= count + 1).drop("nth"), "candidates")
     in_cells = candidates.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))).withColumns(of_cell)
-    others = in_cells.select(*cell, F.col(name).alias("other"), *[F.col(f"x{i}").alias(f"y{i}") for i in axes])
+    others = in_cells.select(*cell, F.col(name).alias("other"), *[F.col(f"x{i}").alias(f"y{i}") for i in axes]).hint("merge")
     gaps = [F.col(f"x{i}") - F.col(f"y{i}") for i in axes]
     distance = F.sqrt(sum((gap * gap for gap in gaps), F.lit(0.0)))
 
-    full = in_cells.groupBy(*cell).count().where(F.col("count") > count)
+    full = in_cells.groupBy(*cell).count().where(F.col("count") > count).hint("merge")
     smallest = in_cells.join(full, cell, "left_semi").groupBy(*point).agg(F.max("level").alias("level")).withColumns(of_cell)
-    reach = nearest(smallest.join(others, cell).withColumn("distance", distance)).groupBy(*point).agg(F.max("distance").alias("reach"))
+    reach = nearest(smallest.join(others, cell).withColumn("distance", distance)).groupBy(*point).agg(F.max("distance").alias("reach")).hint("merge")
 
     # Groups without enough rows are searched whole. Rounding must not hide the last neighbour.
     far = F.coalesce(F.col("reach") * (1 + 1e-9), F.lit(width * (len(measures) + 1)))
@@ -64,7 +65,7 @@ def closest(df: DataFrame, name: str, by: str, measures: Sequence[Column], count
         ends = [F.greatest(F.lit(0.0), F.least(last, F.floor((F.col(f"x{i}") + way * F.col("reach")) / side))) for way in (-1, 1)]
         search = search.withColumn(f"c{i}", F.explode(F.sequence(*[end.cast("bigint") for end in ends])))
     found = nearest(search.join(others, cell).withColumn("distance", distance).where("distance <= reach"))
-    found = found.groupBy(*point).agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("near"))
+    found = found.groupBy(*point).agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("near")).hint("merge")
 
     without_itself = F.filter("near", lambda row: row["other"] != F.col(name))
     listed = placed.join(found, point).select(name, F.posexplode(F.slice(without_itself, 1, count)).alias("place", "row"))

@@ -37,3 +37,8 @@ def test_constant_measures_and_empty_tables(spark):
     df = spark.createDataFrame([("a", "g", 0.1), ("b", "g", 0.1), ("c", "h", 0.1)], "name string, g string, x double")
     assert sorted(map(tuple, closest(df, "name", "g", [F.col("x")], 5).collect())) == [("a", 1, "b", 0.0), ("b", 1, "a", 0.0)]
     assert closest(df.limit(0), "name", "g", [F.col("x")], 5).count() == 0
+
+
+def test_no_table_that_grows_with_the_rows_is_broadcast(spark):
+    df = spark.range(50).selectExpr("'p' || id AS name", "'g' AS g", "id * 1.5 AS x")
+    assert "Broadcast" not in closest(df, "name", "g", [F.col("x")], 5)._jdf.queryExecution().executedPlan().toString()
