@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 
-from martkit.llm.quality_ranking import quality_scores
+from martkit.llm.quality_ranking import MEASURES, _groups, quality_scores
 from martkit.llm.toxicity import toxicity_scores
+from martkit.llm.training import fit_logistic, fit_preferences
 
 #: Made-up stand-ins for insults.
 INSULTS = ["blargh", "snorf", "grumbit"]
@@ -59,3 +60,18 @@ def test_odd_rows_and_missing_labels(spark, rows):
             assert len(found) == 6 and all(0 <= s <= 1 for s in found)
         assert toxicity_scores(odd.limit(0), labels).count() == 0
         assert quality_scores(odd.limit(0), labels).count() == 0
+
+
+def test_quality_learns_from_every_label(spark):
+    measures = [[float(i == j) for j in range(len(MEASURES))] for i in range(4)]
+    labelled = spark.createDataFrame([(i, int(i % 9 != 0), measures[i % 4]) for i in range(2000)], "doc_id long, label int, measures array<double>")
+    groups = _groups(labelled, 1777, 223).selectExpr("size(good) AS good", "size(poor) AS poor").collect()
+    assert [sum(column) for column in zip(*groups)] == [1777, 2 * 223]
+
+
+def test_preferences_of_a_table_equal_those_of_collected_rows(spark):
+    rows = np.random.default_rng(1).normal(0.4, 1, (500, 3))
+    table = spark.createDataFrame([(r.tolist(),) for r in rows], "row array<double>").repartition(4)
+    read = lambda batch: iter([batch.column("row").flatten().to_numpy().reshape(-1, 3)])
+    expected = fit_logistic(rows, np.ones(500), penalty=5.0)
+    assert np.allclose(fit_preferences(table, read, 3, penalty=0.01), expected, atol=1e-5)
