@@ -3,6 +3,8 @@
 import random
 import re
 
+from martkit.operators import products
+from martkit.operators.components import connected_components
 from martkit.operators.products import link_listings, merge_listings, name_key, site_key
 
 
@@ -42,3 +44,15 @@ def test_listings_merge_through_names_and_addresses(spark):
         assert row.listing_count == len(mine) and row.tool_name == names[product]
         assert row.tool_names == sorted({names[r] for r in mine if names[r] is not None})
     assert link_listings(df.limit(0), "row_id", [name_key("tool_name")]).count() == 0
+
+
+def test_only_shared_names_and_addresses_are_searched_for_links(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(products, "connected_components", lambda links: searched.append(links.count()) or connected_components(links))
+    rows = [(i, f"tool {i}", f"site{i}.example") for i in range(50)]
+    # One row ties two products together; further listings of a name, at whatever address, need no search.
+    rows += [(60, "tool 3", "site7.example"), (61, "tool 9", None), (62, "tool 9", "site9.example"), (63, "tool 9", "new.example")]
+    df = spark.createDataFrame(rows, "row_id long, tool_name string, website string")
+    members = link_listings(df, "row_id", [name_key("tool_name"), site_key("website")])
+    assert {r.row_id: r.product_id for r in members.collect()} == merged(rows)
+    assert searched == [1]
