@@ -1,6 +1,6 @@
 """Keep a dated history of every product while listings arrive, late ones included.
 
-Beside the history table ``T`` lies ``T-listings``: what each batch stated, one row per product and time.
+Beside the history table ``T`` lies ``T-listings``: what each batch stated, one row per listing.
 A batch adds its statements there, then writes all periods of the products it names anew, from all that was ever
 stated about them. So a late listing corrects periods already stored, and products that a batch doesn't name
 cost nothing but the search for the others. :func:`read_history` takes each product's periods from the
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.operators.cleaning import normalize_missing
 from martkit.operators.history import value_periods
-from martkit.sources.tables import BATCH_PREFIX, publish_batch, read_batches
+from martkit.sources.tables import BATCH_PREFIX, publish_batch, read_batches, work_table
 
 
 def _last_stated(statements: DataFrame, key: str, at: str) -> DataFrame:
@@ -49,10 +49,11 @@ def start_history(
     def handle(batch: DataFrame, batch_id: int) -> None:
         named = normalize_missing(batch).where(F.col(key).isNotNull() & F.col(at).isNotNull())
         stated = named.select(key, at, F.struct(order_col, *tracked).alias("stated"))
-        publish_batch(_last_stated(stated, key, at), f"{table}-listings", batch_id)
+        publish_batch(stated, f"{table}-listings", batch_id)
         touched = spark.read.parquet(f"{table}-listings/{BATCH_PREFIX}{batch_id:012d}").select(key).distinct()
         every = read_batches(spark, f"{table}-listings").join(touched, key, "left_semi")
         rows = _last_stated(every, key, at).select(key, at, *[F.col("stated")[c].alias(c) for c in tracked])
+        rows = work_table(rows, "stated-values")
         publish_batch(value_periods(rows, key, at, tracked).withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, batch_id)
 
     reader = spark.readStream.schema(schema)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 
+from martkit.operators import history
 from martkit.streaming.history import read_history, start_history
 
 SCHEMA = "row_id bigint, tool_name string, captured_at timestamp_ntz, price double, site string"
@@ -44,3 +45,16 @@ def test_late_listings_correct_stored_periods(spark, scratch):
             start_history(spark, os.path.join(inbox, "*"), table, checkpoint, schema, ["price", "site"]).awaitTermination()
         got = [tuple(r) for r in read_history(spark, table).collect()]
         assert sorted(got, key=str) == sorted(periods(rows[: (i + 1) * 201]), key=str)
+
+
+def test_periods_of_a_crowded_product_go_on_over_days(spark, scratch, monkeypatch):
+    monkeypatch.setattr(history, "CROWDED", 100)
+    at = lambda hours: dt.datetime(2026, 3, 1) + dt.timedelta(hours=hours)
+    rows = [(i, "hot" if i < 300 else f"p{i % 9}", at(i % 300 * 5), float(i // 20 % 3), None) for i in range(400)]
+    path = os.path.join(scratch, "listings")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(path)
+    found = history.value_periods(spark.read.parquet(path), "tool_name", "captured_at", ["price", "site"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(periods(rows), key=str)
+    # Only the crowded product's rows are told apart by day.
+    days = history._with_days(spark.read.parquet(path), "tool_name", "captured_at").where("__day IS NOT NULL")
+    assert [r.tool_name for r in days.select("tool_name").distinct().collect()] == ["hot"]
