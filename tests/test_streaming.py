@@ -9,7 +9,7 @@ from martkit.config import LISTING_COLUMNS
 from martkit.sources.csv_exports import csv_scan
 from martkit.sources.tables import read_batches
 from martkit.streaming.dedup import start_listing_dedup
-from martkit.streaming.exports import start_export_load
+from martkit.streaming.exports import LISTING_TASKS, many_files_a_task, start_export_load
 
 SCHEMA = "row_id bigint, tool_name string, category string, captured_at timestamp_ntz"
 
@@ -50,3 +50,20 @@ def test_export_files_are_loaded_once_each(spark, scratch):
     assert got.groupBy("file_name", "line_no").count().where(F.col("count") > 1).count() == 0
     batch = csv_scan(spark, inbox)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_arriving_files_share_listing_tasks(spark, scratch):
+    inbox, table, ck = (os.path.join(scratch, p) for p in ("inbox", "table", "ck"))
+    os.makedirs(inbox)
+    for i in range(60):
+        with open(f"{inbox}/f{i}.csv", "w") as f:
+            f.write(",".join(LISTING_COLUMNS) + f"\nname {i}" + "," * (len(LISTING_COLUMNS) - 1) + "\n")
+    before = spark.conf.get(LISTING_TASKS, None)
+    with many_files_a_task(spark):
+        query = start_export_load(spark, inbox, table, ck)
+        query.awaitTermination()
+    assert spark.conf.get(LISTING_TASKS, None) == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism < 60
+    assert read_batches(spark, table).count() == 60
